@@ -123,3 +123,25 @@ def prior_count(
         .withColumn(out, (F.col("__base") + F.col("__local")).cast("bigint"))
         .drop("__flag", "__local", "__base")
     )
+
+
+def prior_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    seq: str,
+    block: str,
+    value: str,
+    out: str,
+) -> DataFrame:
+    """Greatest ``value`` among earlier rows of the same group (strictly before; null if none)."""
+    keys = list(keys)
+    inside = Window.partitionBy(*keys, block).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    per_block = df.groupBy(*keys, block).agg(F.max(value).alias("__m"))
+    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    per_block = per_block.select(*keys, block, F.max("__m").over(before).alias("__carry"))
+    return (
+        df.withColumn("__local", F.max(value).over(inside))
+        .join(per_block, [*keys, block])
+        .withColumn(out, F.greatest("__local", "__carry"))
+        .drop("__local", "__carry")
+    )

@@ -27,7 +27,8 @@ class Replay:
     """All batch relations of one set of landed feeds.
 
     ``raws`` maps feed names to raw landed tables (key, value, event_ts,
-    partition, offset, headers). Use :meth:`from_folder` to read them.
+    partition, offset, headers). Use :meth:`from_folder` to read them, or pass
+    already decoded feeds as ``typed``.
     """
 
     def __init__(
@@ -35,10 +36,13 @@ class Replay:
         raws: dict[str, DataFrame],
         bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
         block_size: int = DEFAULT_BLOCK_SIZE,
+        typed: dict[str, DataFrame] | None = None,
     ):
         self.raws = raws
         self.bucket_seconds = bucket_seconds
         self.block_size = block_size
+        if typed is not None:
+            self.typed = typed
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base: str, prefix: str = "", **kw) -> "Replay":
