@@ -91,8 +91,29 @@ def route_event_log(
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """Every valid record with its route position ``seq`` and ``block``."""
-    events = unordered_events(typed).withColumn("__tb", time_bucket("event_ts", bucket_seconds))
-    ordered = positions(
-        events, ROUTE, "__tb", ["event_ts", "feed_rank", "partition", "offset"], out="seq"
-    ).drop("__tb")
-    return ordered.withColumn("block", block_of("seq", block_size))
+    return order_events(unordered_events(typed), bucket_seconds, block_size)
+
+
+# Time buckets per phase: phases are far enough apart that no bucket index of
+# one phase reaches the next (epoch microseconds / bucket width stay far below).
+_PHASE_STRIDE = 1 << 48
+
+
+def order_events(
+    events: DataFrame,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """Number events per route in rule order.
+
+    An optional integer ``phase`` column orders first: state carried over
+    from earlier slices (low phases) is applied before new records, whatever
+    their timestamps.
+    """
+    order = ["event_ts", "feed_rank", "partition", "offset"]
+    bucket = time_bucket("event_ts", bucket_seconds)
+    if "phase" in events.columns:
+        order = ["phase", *order]
+        bucket = F.col("phase").cast("bigint") * F.lit(_PHASE_STRIDE) + bucket
+    ordered = positions(events.withColumn("__tb", bucket), ROUTE, "__tb", order, out="seq")
+    return ordered.drop("__tb").withColumn("block", block_of("seq", block_size))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from routecast.operators.alerts import ALERT_COLUMNS, AlertRules, with_epochs
 from routecast.operators.event_log import (
-    DEFAULT_BLOCK_SIZE, DEFAULT_BUCKET_SECONDS, ROUTE, route_event_log,
+    DEFAULT_BLOCK_SIZE, DEFAULT_BUCKET_SECONDS, ROUTE, order_events, unordered_events,
 )
 from routecast.operators.timeline import best_around_events
 from routecast.operators.timetable import best_per_route, live_at_end, versions
@@ -28,7 +28,8 @@ class Replay:
 
     ``raws`` maps feed names to raw landed tables (key, value, event_ts,
     partition, offset, headers). Use :meth:`from_folder` to read them, or pass
-    already decoded feeds as ``typed``.
+    already decoded feeds as ``typed``, or route events (``unordered_events``
+    shape, optionally with a ``phase``) as ``events``.
     """
 
     def __init__(
@@ -37,12 +38,14 @@ class Replay:
         bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
         block_size: int = DEFAULT_BLOCK_SIZE,
         typed: dict[str, DataFrame] | None = None,
+        events: DataFrame | None = None,
     ):
         self.raws = raws
         self.bucket_seconds = bucket_seconds
         self.block_size = block_size
         if typed is not None:
             self.typed = typed
+        self.events = events
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base: str, prefix: str = "", **kw) -> "Replay":
@@ -61,7 +64,8 @@ class Replay:
     # -- ordering and timetable -----------------------------------------------------------
     @cached_property
     def log(self) -> DataFrame:
-        return materialize(route_event_log(self.typed, self.bucket_seconds, self.block_size))
+        events = unordered_events(self.typed) if self.events is None else self.events
+        return materialize(order_events(events, self.bucket_seconds, self.block_size))
 
     @cached_property
     def versions(self) -> DataFrame:
