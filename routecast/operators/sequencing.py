@@ -9,6 +9,9 @@ route in a single task. These helpers split the ordering into two levels:
 * a coarse table with **one row per bucket**, where the cross-bucket carry
   (offsets, first rows, counts) is computed. It is smaller than the data by the
   bucket size, and is joined back on ``(key, bucket)``, a key that is never hot.
+  For next-in-group, running sums and running maxima that table is split the
+  same way again (blocks of blocks), so even a key holding a third of all rows
+  never puts more than a bounded slice in one task.
 
 Every helper is built-in DataFrame work: window functions, aggregates and
 equi-joins, all partitioned on ``(key, bucket)``.
@@ -61,6 +64,14 @@ def block_of(seq: str | Column, block_size: int) -> Column:
     return F.floor((col - F.lit(1)) / F.lit(int(block_size))).cast("bigint")
 
 
+# Blocks per coarser block when a carry table is itself split again.
+FANOUT = 1024
+
+
+def _coarser(block: str, fanout: int) -> Column:
+    return F.floor(F.col(block) / F.lit(int(fanout))).cast("bigint")
+
+
 def next_in_group(
     df: DataFrame,
     keys: Sequence[str],
@@ -68,63 +79,102 @@ def next_in_group(
     block: str,
     out: str,
     carry: Sequence[str] = (),
+    depth: int = 2,
+    fanout: int = FANOUT,
 ) -> DataFrame:
     """Position (and chosen columns) of the next row of the same group.
 
     ``keys`` identify the group, ``seq`` orders it and ``block`` is a coarse,
     monotone bucket of ``seq``. Columns in ``carry`` are copied from the next
     row as ``{out}_{name}``. The last row of a group gets nulls.
+
+    The first row of the next non-empty block comes from a table with one row
+    per (group, block); that table is split the same way ``depth`` more times
+    (``fanout`` blocks per coarser block), so no task orders a whole group.
     """
     keys = list(keys)
     carried = [seq, *carry]
+    tag = f"d{depth}"
+    first, nxt, nx = f"__first_{tag}", f"__next_first_{tag}", f"__nx_{tag}_"
     inside = Window.partitionBy(*keys, block).orderBy(seq)
     local = df
     for c in carried:
-        local = local.withColumn(f"__nx_{c}", F.lead(c).over(inside))
+        local = local.withColumn(f"{nx}{c}", F.lead(c).over(inside))
 
     firsts = df.groupBy(*keys, block).agg(
-        F.min_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.col(seq)).alias("__first")
+        F.min_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.col(seq)).alias(first)
     )
-    later = Window.partitionBy(*keys).orderBy(block)
-    firsts = firsts.select(*keys, block, F.lead("__first").over(later).alias("__next_block_first"))
+    if depth > 0:
+        level = f"__lvl_{tag}"
+        chained = next_in_group(firsts.withColumn(level, _coarser(block, fanout)), keys, block,
+                                level, f"__nb_{tag}", carry=[first], depth=depth - 1, fanout=fanout)
+        firsts = chained.select(*keys, block, F.col(f"__nb_{tag}_{first}").alias(nxt))
+    else:
+        later = Window.partitionBy(*keys).orderBy(block)
+        firsts = firsts.select(*keys, block, F.lead(first).over(later).alias(nxt))
 
     joined = local.join(firsts, [*keys, block], "left")
-    has_local = F.col(f"__nx_{seq}").isNotNull()
+    has_local = F.col(f"{nx}{seq}").isNotNull()
     names = {seq: out, **{c: f"{out}_{c}" for c in carry}}
     for c in carried:
         joined = joined.withColumn(
-            names[c],
-            F.when(has_local, F.col(f"__nx_{c}")).otherwise(F.col("__next_block_first")[c]),
-        )
-    return joined.drop("__next_block_first", *[f"__nx_{c}" for c in carried])
+            names[c], F.when(has_local, F.col(f"{nx}{c}")).otherwise(F.col(nxt)[c]))
+    return joined.drop(nxt, *[f"{nx}{c}" for c in carried])
 
 
-def prior_count(
+def prior_sum(
     df: DataFrame,
     keys: Sequence[str],
     seq: str,
     block: str,
-    flag: str | Column,
+    value: str,
     out: str,
+    depth: int = 2,
+    fanout: int = FANOUT,
 ) -> DataFrame:
-    """Number of earlier rows of the same group where ``flag`` holds (strictly before)."""
+    """Sum of ``value`` over earlier rows of the same group (strictly before; 0 if none).
+
+    Split like :func:`next_in_group`: a running sum inside each block plus the
+    total of earlier blocks, itself computed the same way on the per-block table.
+    """
     keys = list(keys)
-    flag_col = F.col(flag) if isinstance(flag, str) else flag
-    df = df.withColumn("__flag", F.coalesce(flag_col, F.lit(False)).cast("bigint"))
+    tag = f"d{depth}"
+    total, base, local = f"__n_{tag}", f"__base_{tag}", f"__local_{tag}"
     inside = Window.partitionBy(*keys, block).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = df.groupBy(*keys, block).agg(F.sum("__flag").alias("__n"))
-    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = per_block.select(
-        *keys, block, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__base")
-    )
+    per_block = df.groupBy(*keys, block).agg(F.sum(value).alias(total))
+    if depth > 0:
+        level = f"__lvl_{tag}"
+        per_block = prior_sum(per_block.withColumn(level, _coarser(block, fanout)), keys, block,
+                              level, total, base, depth=depth - 1, fanout=fanout)
+        per_block = per_block.select(*keys, block, base)
+    else:
+        before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+        per_block = per_block.select(
+            *keys, block, F.coalesce(F.sum(total).over(before), F.lit(0)).alias(base))
     return (
-        df.withColumn("__local", F.coalesce(F.sum("__flag").over(inside), F.lit(0)))
+        df.withColumn(local, F.coalesce(F.sum(value).over(inside), F.lit(0)))
         .join(per_block, [*keys, block])
-        .withColumn(out, (F.col("__base") + F.col("__local")).cast("bigint"))
-        .drop("__flag", "__local", "__base")
+        .withColumn(out, (F.col(base) + F.col(local)).cast("bigint"))
+        .drop(local, base)
     )
 
 
+def prior_count(
+    df: DataFrame,
+    keys: Sequence[str],
+    seq: str,
+    block: str,
+    flag: str | Column,
+    out: str,
+    depth: int = 2,
+    fanout: int = FANOUT,
+) -> DataFrame:
+    """Number of earlier rows of the same group where ``flag`` holds (strictly before)."""
+    flag_col = F.col(flag) if isinstance(flag, str) else flag
+    df = df.withColumn("__flag", F.coalesce(flag_col, F.lit(False)).cast("bigint"))
+    return prior_sum(df, keys, seq, block, "__flag", out, depth, fanout).drop("__flag")
+
+
 def prior_max(
     df: DataFrame,
     keys: Sequence[str],
@@ -132,16 +182,26 @@ def prior_max(
     block: str,
     value: str,
     out: str,
+    depth: int = 2,
+    fanout: int = FANOUT,
 ) -> DataFrame:
     """Greatest ``value`` among earlier rows of the same group (strictly before; null if none)."""
     keys = list(keys)
+    tag = f"d{depth}"
+    top, carry, local = f"__m_{tag}", f"__carry_{tag}", f"__local_{tag}"
     inside = Window.partitionBy(*keys, block).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = df.groupBy(*keys, block).agg(F.max(value).alias("__m"))
-    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = per_block.select(*keys, block, F.max("__m").over(before).alias("__carry"))
+    per_block = df.groupBy(*keys, block).agg(F.max(value).alias(top))
+    if depth > 0:
+        level = f"__lvl_{tag}"
+        per_block = prior_max(per_block.withColumn(level, _coarser(block, fanout)), keys, block,
+                              level, top, carry, depth=depth - 1, fanout=fanout)
+        per_block = per_block.select(*keys, block, carry)
+    else:
+        before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+        per_block = per_block.select(*keys, block, F.max(top).over(before).alias(carry))
     return (
-        df.withColumn("__local", F.max(value).over(inside))
+        df.withColumn(local, F.max(value).over(inside))
         .join(per_block, [*keys, block])
-        .withColumn(out, F.greatest("__local", "__carry"))
-        .drop("__local", "__carry")
+        .withColumn(out, F.greatest(local, carry))
+        .drop(local, carry)
     )

@@ -65,7 +65,8 @@ class Replay:
     @cached_property
     def log(self) -> DataFrame:
         events = unordered_events(self.typed) if self.events is None else self.events
-        return materialize(order_events(events, self.bucket_seconds, self.block_size))
+        # Numbering reads the events twice (slice counts, then rows), so decode them once.
+        return materialize(order_events(materialize(events), self.bucket_seconds, self.block_size))
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -82,7 +83,8 @@ class Replay:
     @cached_property
     def timeline(self) -> DataFrame:
         """The event log with the best travel before and after each event, and its epoch."""
-        return materialize(with_epochs(best_around_events(self.log, self.versions, self.block_size)))
+        around = materialize(best_around_events(self.log, self.versions, self.block_size))
+        return materialize(with_epochs(around))
 
     # -- alerts ---------------------------------------------------------------------------
     @cached_property

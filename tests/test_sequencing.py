@@ -43,3 +43,20 @@ def test_next_prior_and_max_match_whole_windows(spark):
                   | (F.col("cnt") != F.col("ref_count")) | ~F.col("mx").eqNullSafe(F.col("ref_max")))
     assert bad.count() == 0
     assert j.count() == df.count()
+
+
+def test_recursive_carry_with_tiny_fanout(spark):
+    df = positions(_data(spark, n=300, seed=9).withColumn("b", F.floor(F.col("t") / 5)), ["k"], "b",
+                   ["t", "tie"]).withColumn("blk", block_of("seq", 2))
+    w = Window.partitionBy("k", "g").orderBy("seq")
+    wk = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    ref = (df.withColumn("ref_next", F.lead("seq").over(w))
+           .withColumn("ref_count", F.coalesce(F.sum(F.col("flag").cast("long")).over(wk), F.lit(0)))
+           .withColumn("ref_max", F.max("tie").over(wk)))
+    got = next_in_group(df, ["k", "g"], "seq", "blk", "nx", depth=3, fanout=2)
+    got = prior_count(got, ["k"], "seq", "blk", "flag", "cnt", depth=3, fanout=2)
+    got = prior_max(got, ["k"], "seq", "blk", "tie", "mx", depth=3, fanout=2)
+    j = got.join(ref.select("k", "seq", "ref_next", "ref_count", "ref_max"), ["k", "seq"])
+    bad = j.where(~F.col("nx").eqNullSafe(F.col("ref_next")) | (F.col("cnt") != F.col("ref_count"))
+                  | ~F.col("mx").eqNullSafe(F.col("ref_max")))
+    assert bad.count() == 0
