@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,10 @@ def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
 
+# Python workers receive the function itself, so they need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def nfc(col: Column) -> Column:
     """Unicode NFC form of a string (Arrow-batched; apply to distinct values, not raw rows)."""
     return _nfc(col)
