@@ -266,11 +266,14 @@ def busiest_routes(replay: Replay, n: int) -> list[tuple[str, str]]:
 
 def replay_selected_routes(spark: SparkSession, base: str,
                            routes: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Alerts of the given routes only, from their own records alone.
+    """Repair job: recompute the alerts of some routes and replace only theirs in a stored table.
 
-    Without ``routes``, repairs the two busiest routes and one route with no records.
+    Without ``routes``, repairs the two busiest routes and one route with no
+    records. Returns the stored alerts of those routes after the repair.
     """
     if routes is None:
         routes = busiest_routes(_replay(spark, base), 2) + [("NOSUCH", "ROUTE")]
-    typed = {f: route_filter(df, routes) for f, df in _replay(spark, base).typed.items()}
-    return Replay({}, typed=typed).alerts
+    table = f"{new_run_folder(prepare(spark), 'replay_selected_routes')}/alerts"
+    jobs.write_alert_table(spark, base, table)
+    jobs.repair_routes(spark, base, table, routes)
+    return route_filter(spark.read.parquet(table), routes).select(*ALERT_COLUMNS)

@@ -108,4 +108,4 @@ def route_filter(df: DataFrame, routes: list[tuple[str, str]]) -> DataFrame:
     """Rows of ``df`` whose exact (departure, arrival) pair is in ``routes``."""
     spark = df.sparkSession
     wanted = spark.createDataFrame(routes, "departure_location string, arrival_location string")
-    return df.join(F.broadcast(wanted.dropDuplicates()), ROUTE, "left_semi")
+    return df.join(F.broadcast(wanted.dropDuplicates()), ROUTE, "left_semi").select(*df.columns)
