@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from routecast.functions.text import canonical_station
 from routecast.operators.alerts import ALERT_COLUMNS
 from routecast.operators.event_log import ROUTE
-from routecast.sources.feeds import DEPARTURE_FEED, FEEDS, PLANE_FEED, REQUEST_FEED, TRAIN_FEED
+from routecast.sources.feeds import (
+    DECODE_REQUEST_FEED_SQL, DEPARTURE_FEED, FEEDS, PLANE_FEED, REQUEST_FEED, TRAIN_FEED,
+)
 
 
 def request_outcomes(requests: DataFrame, alerts: DataFrame, active: DataFrame,
@@ -206,3 +208,15 @@ def travel_change_alerts(alerts_internal: DataFrame) -> DataFrame:
     return alerts_internal.where(
         (F.col("alert_kind") == "replan") & (F.col("last_travel_id") != F.col("travel_id"))
     ).select(*ALERT_COLUMNS)
+
+
+# Reference SQL (DuckDB) of repeated_request_ids over the raw request table.
+REPEATED_REQUEST_IDS_SQL = (
+    "WITH valid AS (" + DECODE_REQUEST_FEED_SQL + ")\n"
+    """SELECT departure_location, arrival_location, id, count(*) AS records,
+       min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM valid
+GROUP BY departure_location, arrival_location, id
+HAVING count(*) >= 2
+"""
+)

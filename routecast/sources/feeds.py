@@ -246,3 +246,25 @@ def to_landed_shape(typed: DataFrame, feed: str) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(_LANDED_TYPES.get(c, "string")).alias(c))
     return typed.select(*cols)
+
+
+# Reference SQL (DuckDB) of decode(request_feed), over the raw table registered as a view.
+DECODE_REQUEST_FEED_SQL = """
+WITH records AS (
+  SELECT DISTINCT ON ("partition", "offset") *, try(decode(value)) AS s FROM request_feed
+),
+objects AS (
+  SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS o
+  FROM records
+)
+SELECT json_extract_string(o, '$.id') AS id,
+       json_extract_string(o, '$.departureLocation') AS departure_location,
+       json_extract_string(o, '$.arrivalLocation') AS arrival_location,
+       event_ts, "partition", "offset", headers
+FROM objects
+WHERE o IS NOT NULL
+  AND list_has_all(['id', 'departureLocation', 'arrivalLocation'], json_keys(o))
+  AND json_type(o, '$.id') = 'VARCHAR'
+  AND json_type(o, '$.departureLocation') = 'VARCHAR'
+  AND json_type(o, '$.arrivalLocation') = 'VARCHAR'
+"""
