@@ -19,7 +19,7 @@ from routecast.operators.alerts import ALERT_COLUMNS
 from routecast.operators.event_log import ROUTE
 from routecast.operators.timeline import timeline_view
 from routecast.operators.timetable import (
-    BEST_COLUMNS, LIVE_COLUMNS, VERSION_COLUMNS, best_per_route, live_as_of,
+    LIVE_COLUMNS, VERSION_COLUMNS, best_per_route, live_as_of,
 )
 from routecast.plans import jobs
 from routecast.plans.replay import Replay, route_filter

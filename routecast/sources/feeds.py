@@ -76,11 +76,6 @@ class FeedSpec:
     def payload_schema(self) -> T.StructType:
         return T.StructType([T.StructField(f.json_name, T.VariantType()) for f in self.fields])
 
-    @property
-    def typed_schema(self) -> T.StructType:
-        kinds = [T.TimestampType() if f.is_time else T.StringType() for f in self.fields]
-        return T.StructType([T.StructField(f.column, k) for f, k in zip(self.fields, kinds)])
-
 
 _UPDATE_FIELDS = (
     Field("updateId", "update_id"),

@@ -72,3 +72,42 @@ def _alert(rid, route, travel, last_travel_id, update_id, reason, trig):
         departure_time=travel["departure_time"], arrival_time=travel["arrival_time"],
         reason=reason, **trig,
     )
+
+
+def timetable(events):
+    """Versions (with what ends them), the live timetable and the timeline, record by record.
+
+    Returns (versions, live, timeline, best): versions keyed by (feed, partition, offset) of
+    the update -> end record or None; live as a set of (route, travel_id, update record);
+    timeline as {(route, feed, partition, offset): (prev best travel id, best travel id)};
+    best as {route: travel id} for routes with a live travel at the end.
+    """
+    by_route = defaultdict(list)
+    for e in events:
+        by_route[(e["departure_location"], e["arrival_location"])].append(e)
+    versions, live, line, best = {}, set(), {}, {}
+    for route, evs in by_route.items():
+        evs.sort(key=lambda e: (e["event_ts"], FEED_RANK[e["feed"]], e["partition"], e["offset"]))
+        table, current = {}, {}
+        for e in evs:
+            ident = (e["feed"], e["partition"], e["offset"])
+            before = _best(table)
+            if e["feed"] in ("train_feed", "plane_feed"):
+                tid = e["travel_id"]
+                if tid in current:
+                    versions[current[tid]] = ident
+                current[tid] = ident
+                versions[ident] = None
+                table[tid] = e
+            elif e["feed"] == "departure_feed":
+                tid = e["travel_id"]
+                if tid in current:
+                    versions[current.pop(tid)] = ident
+                table.pop(tid, None)
+            after = _best(table)
+            line[(route, *ident)] = (before and before["travel_id"], after and after["travel_id"])
+        for tid, ident in current.items():
+            live.add((route, tid, ident))
+        if table:
+            best[route] = _best(table)["travel_id"]
+    return versions, live, line, best
