@@ -8,7 +8,7 @@ prunes whatever a particular query does not use.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +61,18 @@ class Replay:
     def dead_letters(self) -> DataFrame:
         return fd.quarantine(self.raws)
 
+    def classify_once(self) -> "Replay":
+        """Decode each feed once and derive both the typed rows and the dead letters from it.
+
+        For jobs that write both: the classified records are materialized in
+        the checkpoint folder, so the JSON payloads are parsed a single time.
+        """
+        checked = {f: materialize(fd.classify_for_both(raw, f)) for f, raw in self.raws.items()}
+        self.typed = {f: fd.valid_rows(c, f) for f, c in checked.items()}
+        self.dead_letters = reduce(DataFrame.unionByName,
+                                   [fd.invalid_rows(c, f) for f, c in checked.items()])
+        return self
+
     # -- ordering and timetable -----------------------------------------------------------
     @cached_property
     def log(self) -> DataFrame:

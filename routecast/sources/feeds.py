@@ -189,6 +189,22 @@ def classify(raw: DataFrame, feed: str) -> DataFrame:
     return typed.select(*raw.columns, error.alias("error"), *spec.columns)
 
 
+def valid_rows(classified: DataFrame, feed: str, *, envelope: bool = True) -> DataFrame:
+    """Typed rows of the valid records of a classified feed (see :func:`decode`)."""
+    spec = SPECS[feed]
+    cols = [F.col(c) for c in spec.columns]
+    if spec.travel_type is not None:
+        cols.append(F.lit(spec.travel_type).alias("travel_type"))
+    tail = ENVELOPE if envelope else ["event_ts", "partition", "offset"]
+    return classified.where(F.col("error").isNull()).select(*cols, *tail)
+
+
+def invalid_rows(classified: DataFrame, feed: str) -> DataFrame:
+    """Dead letters of a classified feed: the record unchanged, its feed and reason."""
+    rows = classified.where(F.col("error").isNotNull())
+    return rows.select(F.lit(feed).alias("feed"), "key", "value", *ENVELOPE, "error")
+
+
 def decode(raw: DataFrame, feed: str, *, envelope: bool = True) -> DataFrame:
     """Typed rows of the valid distinct records of one feed.
 
@@ -196,19 +212,24 @@ def decode(raw: DataFrame, feed: str, *, envelope: bool = True) -> DataFrame:
     timetable feeds, then the envelope (``event_ts``, ``partition``,
     ``offset``, ``headers``).
     """
-    spec = SPECS[feed]
-    rows = classify(distinct_records(raw), feed).where(F.col("error").isNull())
-    cols = [F.col(c) for c in spec.columns]
-    if spec.travel_type is not None:
-        cols.append(F.lit(spec.travel_type).alias("travel_type"))
-    tail = ENVELOPE if envelope else ["event_ts", "partition", "offset"]
-    return rows.select(*cols, *tail)
+    return valid_rows(classify(distinct_records(raw), feed), feed, envelope=envelope)
 
 
 def dead_letters(raw: DataFrame, feed: str) -> DataFrame:
     """Distinct records of one feed that the rules cannot use, with their reason."""
-    rows = classify(distinct_records(raw), feed).where(F.col("error").isNotNull())
-    return rows.select(F.lit(feed).alias("feed"), "key", "value", *ENVELOPE, "error")
+    return invalid_rows(classify(distinct_records(raw), feed), feed)
+
+
+def classify_for_both(raw: DataFrame, feed: str) -> DataFrame:
+    """Classified distinct records, keeping the raw key and value only where they are needed.
+
+    Jobs that write both typed rows and dead letters materialize this once, so
+    each record is decoded once; valid rows drop their payload bytes.
+    """
+    bad = F.col("error").isNotNull()
+    rows = classify(distinct_records(raw), feed)
+    return rows.withColumn("value", F.when(bad, F.col("value"))).withColumn(
+        "key", F.when(bad, F.col("key")))
 
 
 def quarantine(raws: dict[str, DataFrame]) -> DataFrame:
