@@ -15,7 +15,7 @@ from routecast.functions.text import canonical_station
 from routecast.operators.alerts import ALERT_COLUMNS
 from routecast.operators.event_log import ROUTE
 from routecast.sources.feeds import (
-    DECODE_REQUEST_FEED_SQL, DEPARTURE_FEED, FEEDS, PLANE_FEED, REQUEST_FEED, TRAIN_FEED,
+    DEPARTURE_FEED, FEEDS, PLANE_FEED, REQUEST_FEED, TRAIN_FEED, decode_sql,
 )
 
 
@@ -210,13 +210,43 @@ def travel_change_alerts(alerts_internal: DataFrame) -> DataFrame:
     ).select(*ALERT_COLUMNS)
 
 
-# Reference SQL (DuckDB) of repeated_request_ids over the raw request table.
+# Reference SQL (DuckDB) of the reports built directly on the decoded feeds.
+def _decoded(feed: str) -> str:
+    return "(" + decode_sql(feed, envelope=False) + ")"
+
+
 REPEATED_REQUEST_IDS_SQL = (
-    "WITH valid AS (" + DECODE_REQUEST_FEED_SQL + ")\n"
-    """SELECT departure_location, arrival_location, id, count(*) AS records,
-       min(event_ts) AS first_ts, max(event_ts) AS last_ts
-FROM valid
-GROUP BY departure_location, arrival_location, id
-HAVING count(*) >= 2
-"""
+    "SELECT departure_location, arrival_location, id, count(*) AS records,\n"
+    "       min(event_ts) AS first_ts, max(event_ts) AS last_ts\n"
+    f"FROM {_decoded(REQUEST_FEED)}\n"
+    "GROUP BY departure_location, arrival_location, id HAVING count(*) >= 2\n"
 )
+
+UNIFY_TIMETABLES_SQL = " UNION ALL ".join(
+    "SELECT departure_location, arrival_location, travel_id, travel_type, update_id, departure_time,"
+    f' arrival_time, event_ts, "partition", "offset" FROM {_decoded(feed)}'
+    for feed in (TRAIN_FEED, PLANE_FEED))
+
+TRAVEL_ID_ROUTE_MISMATCH_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, \"partition\", \"offset\", travel_id, departure_location, arrival_location"
+    f" FROM {_decoded(feed)}"
+    " WHERE NOT starts_with(travel_id, departure_location || '#' || arrival_location || '#')"
+    for feed in (TRAIN_FEED, PLANE_FEED, DEPARTURE_FEED))
+
+UNSERVED_ROUTES_SQL = (
+    "SELECT departure_location, arrival_location, count(*) AS requests, count(DISTINCT id) AS customers"
+    f" FROM {_decoded(REQUEST_FEED)} r"
+    " WHERE NOT EXISTS (SELECT 1 FROM ("
+    + " UNION ALL ".join(f"SELECT departure_location, arrival_location FROM {_decoded(f)}"
+                         for f in (TRAIN_FEED, PLANE_FEED))
+    + ") u WHERE u.departure_location = r.departure_location"
+    " AND u.arrival_location = r.arrival_location)"
+    " GROUP BY departure_location, arrival_location"
+)
+
+REPLAYED_UPDATES_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, update_id, count(*) AS records,"
+    " count(DISTINCT (departure_location, arrival_location, travel_id, departure_time, arrival_time)) = 1"
+    f" AS same_content FROM {_decoded(feed)} WHERE update_id IS NOT NULL"
+    " GROUP BY update_id HAVING count(*) >= 2"
+    for feed in (TRAIN_FEED, PLANE_FEED))

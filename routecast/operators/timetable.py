@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from routecast.operators.event_log import ROUTE
 from routecast.operators.sequencing import next_in_group
+from routecast.sources.feeds import DEPARTURE_FEED, PLANE_FEED, TRAIN_FEED, decode_sql
 
 VERSION_COLUMNS = [
     "feed", *ROUTE, "travel_id", "travel_type", "update_id", "departure_time", "arrival_time",
@@ -87,3 +88,56 @@ def best_per_route(live: DataFrame) -> DataFrame:
     """Arg-min of (arrival_time, travel_id) per route, partially aggregated before the shuffle."""
     best = live.groupBy(*ROUTE).agg(F.min(travel_key()).alias("b"))
     return best.select(*ROUTE, *[F.col("b")[c].alias(c) for c in BEST_COLUMNS[2:]])
+
+
+# Reference SQL (DuckDB) of the timetable relations over the raw feed tables.
+def _timetable_events_sql() -> str:
+    return f"""
+updates AS (
+  SELECT 'train_feed' AS feed, 0 AS rank, * FROM ({decode_sql(TRAIN_FEED, envelope=False)})
+  UNION ALL
+  SELECT 'plane_feed' AS feed, 1 AS rank, * FROM ({decode_sql(PLANE_FEED, envelope=False)})
+),
+travel_events AS (
+  SELECT feed, rank, 'update' AS kind, departure_location, arrival_location, travel_id, travel_type,
+         update_id, departure_time, arrival_time, event_ts, "partition", "offset" FROM updates
+  UNION ALL
+  SELECT 'departure_feed', 3, 'departure', departure_location, arrival_location, travel_id, NULL,
+         NULL, NULL, NULL, event_ts, "partition", "offset"
+  FROM ({decode_sql(DEPARTURE_FEED, envelope=False)})
+),
+chained AS (
+  SELECT *,
+    lead(kind) OVER w AS ended_by, lead(feed) OVER w AS end_feed,
+    lead("partition") OVER w AS end_partition, lead("offset") OVER w AS end_offset,
+    lead(event_ts) OVER w AS end_event_ts
+  FROM travel_events
+  WINDOW w AS (PARTITION BY departure_location, arrival_location, travel_id
+               ORDER BY event_ts, rank, "partition", "offset")
+)"""
+
+
+TIMETABLE_VERSIONS_SQL = "WITH " + _timetable_events_sql() + """
+SELECT feed, departure_location, arrival_location, travel_id, travel_type, update_id,
+       departure_time, arrival_time, event_ts, "partition", "offset", ended_by, end_feed,
+       end_partition, end_offset, end_event_ts
+FROM chained WHERE kind = 'update'
+"""
+
+
+LIVE_TIMETABLE_SQL = "WITH " + _timetable_events_sql() + """
+SELECT departure_location, arrival_location, travel_id, travel_type, update_id, departure_time,
+       arrival_time, event_ts, "partition", "offset"
+FROM chained WHERE kind = 'update' AND ended_by IS NULL
+"""
+
+
+BEST_TRAVEL_PER_ROUTE_SQL = "WITH live AS (" + LIVE_TIMETABLE_SQL + """)
+SELECT departure_location, arrival_location,
+       arg_min(travel_id, (arrival_time, travel_id)) AS travel_id,
+       arg_min(travel_type, (arrival_time, travel_id)) AS travel_type,
+       arg_min(update_id, (arrival_time, travel_id)) AS update_id,
+       arg_min(departure_time, (arrival_time, travel_id)) AS departure_time,
+       min(arrival_time) AS arrival_time
+FROM live GROUP BY departure_location, arrival_location
+"""

@@ -264,23 +264,73 @@ def to_landed_shape(typed: DataFrame, feed: str) -> DataFrame:
     return typed.select(*cols)
 
 
-# Reference SQL (DuckDB) of decode(request_feed), over the raw table registered as a view.
-DECODE_REQUEST_FEED_SQL = """
+# Reference SQL (DuckDB) of ``decode`` for each feed, over the raw tables registered as views
+# under their names. Built from the same feed specs: allowed names, JSON types, required fields,
+# and times read as epoch-second numbers or ISO-8601 text, truncated to microseconds.
+_ISO_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?"
+                r"(Z|[+-]\d{2}:\d{2})(\[[^\]]*\])?$")
+
+
+def _iso_sql(text: str) -> str:
+    """DuckDB expression: ISO-8601 text to a UTC timestamp, NULL when unreadable."""
+
+    def g(i: int) -> str:
+        return f"regexp_extract({text}, '{_ISO_PATTERN}', {i})"
+
+    offset = (f"CASE WHEN {g(8)} = 'Z' THEN 0 ELSE (CASE WHEN left({g(8)}, 1) = '-' THEN -1 ELSE 1 END)"
+              f" * (substr({g(8)}, 2, 2)::INT * 60 + substr({g(8)}, 5, 2)::INT) END")
+    micros = f"coalesce(nullif(left(rpad({g(7)}, 6, '0'), 6), ''), '0')::BIGINT"
+    seconds = f"coalesce(nullif({g(6)}, ''), '0')::INT"
+    local = (f"try(make_timestamp({g(1)}::BIGINT, {g(2)}::BIGINT, {g(3)}::BIGINT, {g(4)}::BIGINT,"
+             f" {g(5)}::BIGINT, {seconds}::DOUBLE))")
+    return (f"CASE WHEN regexp_matches({text}, '{_ISO_PATTERN}') AND {seconds} < 60 THEN {local}"
+            f" + to_microseconds({micros}) - to_minutes(({offset})::BIGINT) END")
+
+
+def _time_sql(name: str) -> str:
+    kind = f"json_type(o, '$.{name}')"
+    number = f"make_timestamp(floor(try_cast(json_extract(o, '$.{name}')::VARCHAR AS DECIMAL(38, 9)) * 1000000)::BIGINT)"
+    text = f"json_extract_string(o, '$.{name}')"
+    return (f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN {number}"
+            f" WHEN {kind} = 'VARCHAR' THEN {_iso_sql(text)} END")
+
+
+def decode_sql(feed: str, *, envelope: bool = True) -> str:
+    """Reference SQL (DuckDB) of :func:`decode` for one feed."""
+    spec = SPECS[feed]
+    names = ", ".join(f"'{f.json_name}'" for f in spec.fields)
+    cols, checks = [], [f"list_has_all([{names}], json_keys(o))"]
+    for f in spec.fields:
+        kind = f"coalesce(json_type(o, '$.{f.json_name}'), 'NULL')"
+        if f.is_time:
+            cols.append(f"{f.column}")
+            checks.append(f"({kind} = 'NULL' OR {f.column} IS NOT NULL)")
+            if f.json_name in spec.required:
+                checks.append(f"{f.column} IS NOT NULL")
+        else:
+            cols.append(f"json_extract_string(o, '$.{f.json_name}') AS {f.column}")
+            wanted = "('VARCHAR')" if f.json_name in spec.required else "('VARCHAR', 'NULL')"
+            checks.append(f"{kind} IN {wanted}")
+    if spec.travel_type is not None:
+        cols.append(f"'{spec.travel_type}' AS travel_type")
+    cols += ["event_ts", '"partition"', '"offset"'] + (["headers"] if envelope else [])
+    times = "".join(f", {_time_sql(f.json_name)} AS {f.column}" for f in spec.fields if f.is_time)
+    return f"""
 WITH records AS (
-  SELECT DISTINCT ON ("partition", "offset") *, try(decode(value)) AS s FROM request_feed
+  SELECT DISTINCT ON ("partition", "offset") *, try(decode(value)) AS s FROM {feed}
 ),
 objects AS (
   SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS o
   FROM records
-)
-SELECT json_extract_string(o, '$.id') AS id,
-       json_extract_string(o, '$.departureLocation') AS departure_location,
-       json_extract_string(o, '$.arrivalLocation') AS arrival_location,
-       event_ts, "partition", "offset", headers
-FROM objects
-WHERE o IS NOT NULL
-  AND list_has_all(['id', 'departureLocation', 'arrivalLocation'], json_keys(o))
-  AND json_type(o, '$.id') = 'VARCHAR'
-  AND json_type(o, '$.departureLocation') = 'VARCHAR'
-  AND json_type(o, '$.arrivalLocation') = 'VARCHAR'
+),
+parsed AS (SELECT *{times} FROM objects WHERE o IS NOT NULL)
+SELECT {", ".join(cols)}
+FROM parsed
+WHERE {" AND ".join(checks)}
 """
+
+
+DECODE_REQUEST_FEED_SQL = decode_sql(REQUEST_FEED)
+DECODE_TRAIN_FEED_SQL = decode_sql(TRAIN_FEED)
+DECODE_PLANE_FEED_SQL = decode_sql(PLANE_FEED)
+DECODE_DEPARTURE_FEED_SQL = decode_sql(DEPARTURE_FEED)
