@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from routecast.operators.sequencing import block_of, positions, time_bucket
 from routecast.sources.feeds import (
-    DEPARTURE_FEED, FEED_RANK, PLANE_FEED, REQUEST_FEED, TRAIN_FEED,
+    DEPARTURE_FEED, FEED_RANK, PLANE_FEED, REQUEST_FEED, TRAIN_FEED, decode_sql,
 )
 
 ROUTE = ["departure_location", "arrival_location"]
@@ -117,3 +117,23 @@ def order_events(
         bucket = F.col("phase").cast("bigint") * F.lit(_PHASE_STRIDE) + bucket
     ordered = positions(events.withColumn("__tb", bucket), ROUTE, "__tb", order, out="seq")
     return ordered.drop("__tb").withColumn("block", block_of("seq", block_size))
+
+
+def _log_part_sql(feed: str) -> str:
+    kind = {REQUEST_FEED: "request", DEPARTURE_FEED: "departure"}.get(feed, "update")
+    record = "update_id" if kind == "update" else "id"
+    travel = "NULL" if feed == REQUEST_FEED else "travel_id"
+    return (f"SELECT departure_location, arrival_location, '{kind}' AS kind, '{feed}' AS feed,"
+            f" {FEED_RANK[feed]} AS rank, \"partition\", \"offset\", event_ts, {record} AS record_id,"
+            f" {travel} AS travel_id FROM ({decode_sql(feed, envelope=False)})")
+
+
+# Reference SQL (DuckDB) of the route event log over the raw feed tables.
+ROUTE_EVENT_LOG_SQL = (
+    "SELECT departure_location, arrival_location,"
+    " row_number() OVER (PARTITION BY departure_location, arrival_location"
+    " ORDER BY event_ts, rank, \"partition\", \"offset\") AS seq,"
+    " kind, feed, \"partition\", \"offset\", event_ts, record_id, travel_id FROM ("
+    + " UNION ALL ".join(_log_part_sql(f) for f in (TRAIN_FEED, PLANE_FEED, REQUEST_FEED, DEPARTURE_FEED))
+    + ")"
+)

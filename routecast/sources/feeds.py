@@ -334,3 +334,70 @@ DECODE_REQUEST_FEED_SQL = decode_sql(REQUEST_FEED)
 DECODE_TRAIN_FEED_SQL = decode_sql(TRAIN_FEED)
 DECODE_PLANE_FEED_SQL = decode_sql(PLANE_FEED)
 DECODE_DEPARTURE_FEED_SQL = decode_sql(DEPARTURE_FEED)
+
+
+def dead_letters_sql(feed: str) -> str:
+    """Reference SQL (DuckDB) of :func:`dead_letters` for one feed: the first reason that applies."""
+    spec = SPECS[feed]
+    names = ", ".join(f"'{f.json_name}'" for f in spec.fields)
+
+    def kind(f: Field) -> str:
+        return f"coalesce(json_type(o, '$.{f.json_name}'), 'NULL')"
+
+    bad_time = " OR ".join(f"({kind(f)} <> 'NULL' AND {f.column} IS NULL)"
+                           for f in spec.fields if f.is_time) or "FALSE"
+    wrong = " OR ".join(f"{kind(f)} NOT IN ('VARCHAR', 'NULL')" for f in spec.fields if not f.is_time)
+    by_name = {f.json_name: f for f in spec.fields}
+    missing = " OR ".join(
+        f"{by_name[n].column} IS NULL" if by_name[n].is_time else f"{kind(by_name[n])} = 'NULL'"
+        for n in spec.required)
+    times = "".join(f", {_time_sql(f.json_name)} AS {f.column}" for f in spec.fields if f.is_time)
+    return f"""
+WITH records AS (
+  SELECT DISTINCT ON ("partition", "offset") *, try(decode(value)) AS s FROM {feed}
+),
+objects AS (
+  SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS o
+  FROM records
+),
+parsed AS (SELECT *{times} FROM objects),
+classified AS (
+  SELECT *, CASE
+    WHEN value IS NULL THEN 'null_value'
+    WHEN o IS NULL THEN 'not_object'
+    WHEN NOT list_has_all([{names}], json_keys(o)) THEN 'unknown_field'
+    WHEN {bad_time} THEN 'bad_time'
+    WHEN {wrong} THEN 'wrong_type'
+    WHEN {missing} THEN 'missing_field'
+  END AS error
+  FROM parsed
+)
+SELECT '{feed}' AS feed, key, value, event_ts, "partition", "offset", headers, error
+FROM classified WHERE error IS NOT NULL
+"""
+
+
+QUARANTINE_DEAD_LETTERS_SQL = " UNION ALL ".join(f"({dead_letters_sql(f)})" for f in FEEDS)
+
+DEAD_LETTER_COUNTS_SQL = (
+    "SELECT feed, error, CAST(event_ts AS DATE) AS day, count(*) AS records FROM ("
+    + QUARANTINE_DEAD_LETTERS_SQL + ") GROUP BY feed, error, CAST(event_ts AS DATE)")
+
+
+def _landed_sql(feed: str) -> str:
+    have = {f.column for f in SPECS[feed].fields} | ({"travel_type"} if SPECS[feed].travel_type else set())
+    types = {c: "TIMESTAMP" if c.endswith("_time") else "VARCHAR" for c in LANDED_COLUMNS}
+    cols = []
+    for c in LANDED_COLUMNS:
+        if c == "feed":
+            cols.append(f"'{feed}' AS feed")
+        elif c in ("event_ts", "partition", "offset"):
+            cols.append(f'"{c}"')
+        elif c in have:
+            cols.append(c)
+        else:
+            cols.append(f"CAST(NULL AS {types[c]}) AS {c}")
+    return f"SELECT {', '.join(cols)} FROM ({decode_sql(feed, envelope=False)})"
+
+
+LAND_TYPED_FEEDS_SQL = " UNION ALL ".join(_landed_sql(f) for f in FEEDS)
