@@ -141,3 +141,47 @@ SELECT departure_location, arrival_location,
        min(arrival_time) AS arrival_time
 FROM live GROUP BY departure_location, arrival_location
 """
+
+
+# The default instant of the as-of relations: the middle of the valid timetable records' range.
+_AS_OF_SQL = """
+instant AS (
+  SELECT min(event_ts) + (max(event_ts) - min(event_ts)) / 2 AS t FROM travel_events
+),
+as_of AS (
+  SELECT c.* FROM chained c, instant
+  WHERE c.kind = 'update' AND c.event_ts <= instant.t
+    AND (c.end_event_ts IS NULL OR c.end_event_ts > instant.t)
+)"""
+
+TIMETABLE_AS_OF_SQL = "WITH " + _timetable_events_sql() + "," + _AS_OF_SQL + """
+SELECT departure_location, arrival_location, travel_id, travel_type, update_id, departure_time,
+       arrival_time, event_ts, "partition", "offset"
+FROM as_of
+"""
+
+BEST_TRAVEL_AS_OF_SQL = "WITH " + _timetable_events_sql() + "," + _AS_OF_SQL + """
+SELECT departure_location, arrival_location,
+       arg_min(travel_id, (arrival_time, travel_id)) AS travel_id,
+       arg_min(travel_type, (arrival_time, travel_id)) AS travel_type,
+       arg_min(update_id, (arrival_time, travel_id)) AS update_id,
+       arg_min(departure_time, (arrival_time, travel_id)) AS departure_time,
+       min(arrival_time) AS arrival_time
+FROM as_of GROUP BY departure_location, arrival_location
+"""
+
+# Stale travels with a grace period of one hour, as the registered query uses.
+STALE_LIVE_TRAVELS_SQL = "WITH " + _timetable_events_sql() + "," + _AS_OF_SQL + """,
+best AS (
+  SELECT departure_location, arrival_location,
+         arg_min(travel_id, (arrival_time, travel_id)) AS travel_id
+  FROM as_of GROUP BY departure_location, arrival_location
+)
+SELECT a.departure_location, a.arrival_location, a.travel_id, a.travel_type, a.update_id,
+       a.departure_time, a.arrival_time, a.event_ts, a."partition", a."offset",
+       b.travel_id IS NOT NULL AS is_best
+FROM as_of a, instant
+LEFT JOIN best b ON a.departure_location = b.departure_location
+  AND a.arrival_location = b.arrival_location AND a.travel_id = b.travel_id
+WHERE a.departure_time IS NOT NULL AND a.departure_time + INTERVAL 1 HOUR < instant.t
+"""
