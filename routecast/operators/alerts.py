@@ -209,3 +209,155 @@ class AlertRules:
         return latest.where(F.col("a.reason").isNull()).select(
             *[F.col(c) if c in (*ROUTE, "id") else F.col(f"a.{c}").alias(c)
               for c in ALERT_COLUMNS])
+
+
+# Reference SQL (DuckDB) of the whole replay over the raw feed tables: the same rules written
+# for one machine, with plain per-route windows and a correlated arg-min per event.
+def _replay_sql() -> str:
+    from routecast.sources.feeds import (
+        DEPARTURE_FEED, PLANE_FEED, REQUEST_FEED, TRAIN_FEED, decode_sql,
+    )
+
+    def dec(feed: str) -> str:
+        return "(" + decode_sql(feed, envelope=False) + ")"
+
+    travel = ("{'travel_id': v.travel_id, 'travel_type': v.travel_type, 'update_id': v.record_id, "
+              "'departure_time': v.departure_time, 'arrival_time': v.arrival_time}")
+    route_eq = "v.departure_location = l.departure_location AND v.arrival_location = l.arrival_location"
+    return f"""
+WITH log0 AS (
+  SELECT departure_location, arrival_location, 'update' AS kind, 'train_feed' AS feed, 0 AS rank,
+         "partition", "offset", event_ts, update_id AS record_id, travel_id, travel_type,
+         departure_time, arrival_time FROM {dec(TRAIN_FEED)}
+  UNION ALL
+  SELECT departure_location, arrival_location, 'update', 'plane_feed', 1, "partition", "offset",
+         event_ts, update_id, travel_id, travel_type, departure_time, arrival_time
+  FROM {dec(PLANE_FEED)}
+  UNION ALL
+  SELECT departure_location, arrival_location, 'request', 'request_feed', 2, "partition", "offset",
+         event_ts, id, NULL, NULL, NULL, NULL FROM {dec(REQUEST_FEED)}
+  UNION ALL
+  SELECT departure_location, arrival_location, 'departure', 'departure_feed', 3, "partition",
+         "offset", event_ts, id, travel_id, NULL, NULL, NULL FROM {dec(DEPARTURE_FEED)}
+),
+log AS (
+  SELECT *, row_number() OVER (PARTITION BY departure_location, arrival_location
+                               ORDER BY event_ts, rank, "partition", "offset") AS seq
+  FROM log0
+),
+chain AS (
+  SELECT *, lead(seq) OVER (PARTITION BY departure_location, arrival_location, travel_id
+                            ORDER BY seq) AS end_seq
+  FROM log WHERE travel_id IS NOT NULL
+),
+v AS (SELECT * FROM chain WHERE kind = 'update'),
+tl AS (
+  SELECT l.*,
+    (SELECT arg_min({travel}, (v.arrival_time, v.travel_id)) FROM v
+      WHERE {route_eq} AND v.seq <= l.seq AND (v.end_seq IS NULL OR l.seq < v.end_seq)) AS best,
+    (SELECT arg_min({travel}, (v.arrival_time, v.travel_id)) FROM v
+      WHERE {route_eq} AND v.seq < l.seq AND (v.end_seq IS NULL OR l.seq <= v.end_seq)) AS prev_best
+  FROM log l
+),
+ep AS (
+  SELECT *, coalesce(sum(closing::INT) OVER (PARTITION BY departure_location, arrival_location
+                     ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS epoch
+  FROM (SELECT *, coalesce(kind = 'departure' AND travel_id = prev_best.travel_id, FALSE) AS closing
+        FROM tl)
+),
+summary AS (
+  SELECT departure_location, arrival_location, epoch,
+         min(seq) FILTER (WHERE kind = 'update') AS first_update_seq,
+         max(seq) FILTER (WHERE kind = 'update') AS last_update_seq,
+         max(seq) FILTER (WHERE closing) AS close_seq
+  FROM ep GROUP BY departure_location, arrival_location, epoch
+),
+req AS (
+  SELECT *, lead(seq) OVER (PARTITION BY departure_location, arrival_location, record_id
+                            ORDER BY seq) AS next_same
+  FROM ep WHERE kind = 'request'
+),
+chains AS (
+  SELECT departure_location, arrival_location, record_id AS id, epoch,
+         min(event_ts) AS waiting_since, count(*) AS records, arg_max_null(next_same, seq) AS next_same
+  FROM req WHERE prev_best IS NULL
+  GROUP BY departure_location, arrival_location, record_id, epoch
+),
+acts AS (
+  SELECT departure_location, arrival_location, record_id AS id, epoch, seq AS act_seq, next_same
+  FROM req WHERE prev_best IS NOT NULL
+  UNION ALL
+  SELECT c.departure_location, c.arrival_location, c.id, c.epoch, s.first_update_seq, c.next_same
+  FROM chains c JOIN summary s USING (departure_location, arrival_location, epoch)
+  WHERE s.first_update_seq IS NOT NULL
+),
+spans AS (
+  SELECT a.*, s.close_seq, s.last_update_seq,
+         s.close_seq IS NOT NULL AND (a.next_same IS NULL OR s.close_seq < a.next_same) AS by_close
+  FROM acts a JOIN summary s USING (departure_location, arrival_location, epoch)
+),
+alerts AS (
+  SELECT r.record_id AS id, r.prev_best.travel_id AS travel_id, NULL AS last_travel_id,
+         NULL AS update_id, r.prev_best.travel_type AS travel_type, r.departure_location,
+         r.arrival_location, r.prev_best.departure_time AS departure_time,
+         r.prev_best.arrival_time AS arrival_time, NULL AS reason, r.feed AS trigger_feed,
+         r."partition" AS trigger_partition, r."offset" AS trigger_offset, r.event_ts,
+         'immediate' AS alert_kind, r.seq
+  FROM req r WHERE r.prev_best IS NOT NULL
+  UNION ALL
+  SELECT c.id, u.best.travel_id, NULL, u.record_id, u.best.travel_type, c.departure_location,
+         c.arrival_location, u.best.departure_time, u.best.arrival_time, NULL, u.feed,
+         u."partition", u."offset", u.event_ts, 'release', u.seq
+  FROM chains c JOIN summary s USING (departure_location, arrival_location, epoch)
+  JOIN ep u ON u.departure_location = c.departure_location AND u.arrival_location = c.arrival_location
+           AND u.seq = s.first_update_seq
+  UNION ALL
+  SELECT a.id, u.best.travel_id, u.prev_best.travel_id, u.record_id, u.best.travel_type,
+         a.departure_location, a.arrival_location, u.best.departure_time, u.best.arrival_time,
+         NULL, u.feed, u."partition", u."offset", u.event_ts, 'replan', u.seq
+  FROM spans a JOIN ep u ON u.departure_location = a.departure_location
+       AND u.arrival_location = a.arrival_location AND u.kind = 'update' AND u.seq > a.act_seq
+       AND (u.seq < CASE WHEN a.by_close THEN a.close_seq ELSE a.next_same END
+            OR (NOT a.by_close AND a.next_same IS NULL))
+  UNION ALL
+  SELECT a.id, d.prev_best.travel_id,
+         CASE WHEN a.last_update_seq > a.act_seq THEN lu.prev_best.travel_id END, d.record_id,
+         d.prev_best.travel_type, a.departure_location, a.arrival_location,
+         d.prev_best.departure_time, d.prev_best.arrival_time, 'DEPARTED', d.feed, d."partition",
+         d."offset", d.event_ts, 'departure', d.seq
+  FROM spans a JOIN ep d ON d.departure_location = a.departure_location
+       AND d.arrival_location = a.arrival_location AND d.seq = a.close_seq
+  LEFT JOIN ep lu ON lu.departure_location = a.departure_location
+       AND lu.arrival_location = a.arrival_location AND lu.seq = a.last_update_seq
+  WHERE a.by_close
+)"""
+
+
+_COLS = ", ".join(ALERT_COLUMNS)
+_REPLAY = _replay_sql()
+REPLAY_TRAVEL_ALERTS_SQL = _REPLAY + f"\nSELECT {_COLS} FROM alerts"
+IMMEDIATE_ALERTS_SQL = _REPLAY + f"\nSELECT {_COLS} FROM alerts WHERE alert_kind = 'immediate'"
+RELEASE_ALERTS_SQL = _REPLAY + f"\nSELECT {_COLS} FROM alerts WHERE alert_kind = 'release'"
+REPLAN_ALERTS_SQL = _REPLAY + f"\nSELECT {_COLS} FROM alerts WHERE alert_kind = 'replan'"
+DEPARTURE_ALERTS_SQL = _REPLAY + f"\nSELECT {_COLS} FROM alerts WHERE alert_kind = 'departure'"
+TRAVEL_CHANGE_ALERTS_SQL = _REPLAY + (
+    f"\nSELECT {_COLS} FROM alerts WHERE alert_kind = 'replan' AND last_travel_id <> travel_id")
+ACTIVE_ASSIGNMENTS_SQL = _REPLAY + f"""
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY departure_location, arrival_location, id
+                               ORDER BY seq DESC) AS latest
+  FROM alerts
+) WHERE latest = 1 AND reason IS NULL"""
+WAITING_REQUESTS_SQL = _REPLAY + """
+SELECT c.id, c.departure_location, c.arrival_location, c.waiting_since, c.records
+FROM chains c JOIN summary s USING (departure_location, arrival_location, epoch)
+WHERE s.first_update_seq IS NULL"""
+PARKED_REQUESTS_SQL = _REPLAY + """
+SELECT record_id AS id, departure_location, arrival_location, event_ts, "partition", "offset"
+FROM req WHERE prev_best IS NULL"""
+ROUTE_TIMELINE_SQL = _REPLAY + """
+SELECT departure_location, arrival_location, seq, kind, feed, "partition", "offset",
+       prev_best.travel_id AS prev_best_travel_id, prev_best.arrival_time AS prev_best_arrival_time,
+       best.travel_id AS best_travel_id, best.travel_type AS best_travel_type,
+       best.arrival_time AS best_arrival_time
+FROM ep"""
