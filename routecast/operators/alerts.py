@@ -361,3 +361,84 @@ SELECT departure_location, arrival_location, seq, kind, feed, "partition", "offs
        best.travel_id AS best_travel_id, best.travel_type AS best_travel_type,
        best.arrival_time AS best_arrival_time
 FROM ep"""
+REQUEST_OUTCOMES_SQL = _REPLAY + """,
+firsts AS (
+  SELECT departure_location, arrival_location, record_id AS id, min(event_ts) AS first_request_ts
+  FROM req GROUP BY departure_location, arrival_location, record_id
+),
+per_alert AS (
+  SELECT departure_location, arrival_location, id, count(*) AS alerts,
+         arg_max_null(reason, seq) AS last_reason, arg_max_null(travel_id, seq) AS final_travel_id
+  FROM alerts GROUP BY departure_location, arrival_location, id
+),
+waits AS (
+  SELECT c.departure_location, c.arrival_location, c.id
+  FROM chains c JOIN summary s USING (departure_location, arrival_location, epoch)
+  WHERE s.first_update_seq IS NULL
+)
+SELECT f.departure_location, f.arrival_location, f.id,
+       CASE WHEN a.last_reason = 'DEPARTED' THEN 'departed'
+            WHEN a.alerts IS NOT NULL THEN 'active'
+            WHEN w.id IS NOT NULL THEN 'waiting' END AS outcome,
+       coalesce(a.alerts, 0) AS alerts, a.final_travel_id, f.first_request_ts
+FROM firsts f
+LEFT JOIN per_alert a USING (departure_location, arrival_location, id)
+LEFT JOIN waits w USING (departure_location, arrival_location, id)"""
+
+REQUEST_WAIT_TIMES_SQL = _REPLAY + """
+SELECT c.departure_location, c.arrival_location, c.id, u.event_ts AS released_at, c.waiting_since,
+       greatest(epoch_us(u.event_ts) - epoch_us(c.waiting_since), 0) AS wait_us
+FROM chains c JOIN summary s USING (departure_location, arrival_location, epoch)
+JOIN ep u ON u.departure_location = c.departure_location AND u.arrival_location = c.arrival_location
+         AND u.seq = s.first_update_seq"""
+
+UPDATE_FANOUT_SQL = _REPLAY + """
+SELECT u.feed, u."partition", u."offset", u.departure_location, u.arrival_location, u.travel_id,
+       count(*) FILTER (WHERE a.alert_kind = 'replan') AS replan,
+       count(*) FILTER (WHERE a.alert_kind = 'release') AS release,
+       count(*) FILTER (WHERE a.alert_kind = 'replan' AND a.last_travel_id <> a.travel_id) AS changed
+FROM ep u LEFT JOIN alerts a
+  ON a.trigger_feed = u.feed AND a.trigger_partition = u."partition" AND a.trigger_offset = u."offset"
+WHERE u.kind = 'update'
+GROUP BY u.feed, u."partition", u."offset", u.departure_location, u.arrival_location, u.travel_id"""
+
+ALERT_COUNTS_BY_KIND_SQL = _REPLAY + """
+SELECT CAST(event_ts AS DATE) AS day, alert_kind AS kind, count(*) AS alerts,
+       count(DISTINCT (departure_location, arrival_location)) AS routes
+FROM alerts GROUP BY CAST(event_ts AS DATE), alert_kind"""
+
+DEPARTURE_EFFECTS_SQL = _REPLAY + """
+SELECT d."partition", d."offset", d.event_ts, d.departure_location, d.arrival_location, d.travel_id,
+       CASE WHEN count(a.id) > 0 THEN 'closing'
+            WHEN bool_or(c.kind = 'update') THEN 'removed' ELSE 'unknown' END AS effect,
+       count(a.id) AS alerts
+FROM ep d
+LEFT JOIN chain c ON c.departure_location = d.departure_location
+     AND c.arrival_location = d.arrival_location AND c.end_seq = d.seq
+LEFT JOIN alerts a ON a.alert_kind = 'departure' AND a.trigger_partition = d."partition"
+     AND a.trigger_offset = d."offset"
+WHERE d.kind = 'departure'
+GROUP BY d."partition", d."offset", d.event_ts, d.departure_location, d.arrival_location, d.travel_id"""
+
+ROUTE_LOAD_SQL = _REPLAY + """,
+per_feed AS (
+  SELECT departure_location, arrival_location,
+         count(*) FILTER (WHERE feed = 'request_feed') AS requests,
+         count(*) FILTER (WHERE feed = 'train_feed') AS train_updates,
+         count(*) FILTER (WHERE feed = 'plane_feed') AS plane_updates,
+         count(*) FILTER (WHERE feed = 'departure_feed') AS departures
+  FROM log GROUP BY departure_location, arrival_location
+),
+per_alerts AS (
+  SELECT departure_location, arrival_location, count(*) AS alerts
+  FROM alerts GROUP BY departure_location, arrival_location
+)
+SELECT p.departure_location, p.arrival_location, p.requests, p.train_updates, p.plane_updates,
+       p.departures, coalesce(a.alerts, 0) AS alerts
+FROM per_feed p LEFT JOIN per_alerts a USING (departure_location, arrival_location)"""
+
+BEST_TRAVEL_CHANGES_SQL = _REPLAY + """
+SELECT departure_location, arrival_location, seq, feed, "partition", "offset",
+       prev_best.travel_id AS prev_best_travel_id, best.travel_id AS best_travel_id,
+       best.arrival_time AS best_arrival_time
+FROM ep WHERE best.travel_id IS DISTINCT FROM prev_best.travel_id"""
