@@ -264,6 +264,25 @@ def busiest_routes(replay: Replay, n: int) -> list[tuple[str, str]]:
     return [(r[0], r[1]) for r in rows]
 
 
+# Reference SQL (DuckDB) of the default repair: the two busiest routes (most valid records, ties
+# by route bytes) and one route without records.
+def _selected_routes_sql() -> str:
+    from routecast.operators.alerts import _COLS, _REPLAY
+
+    return _REPLAY + f""",
+busiest AS (
+  SELECT departure_location, arrival_location FROM log
+  GROUP BY departure_location, arrival_location
+  ORDER BY count(*) DESC, departure_location, arrival_location LIMIT 2
+)
+SELECT {_COLS} FROM alerts
+WHERE (departure_location, arrival_location) IN (SELECT (departure_location, arrival_location) FROM busiest)
+   OR (departure_location = 'NOSUCH' AND arrival_location = 'ROUTE')"""
+
+
+REPLAY_SELECTED_ROUTES_SQL = _selected_routes_sql()
+
+
 def replay_selected_routes(spark: SparkSession, base: str,
                            routes: list[tuple[str, str]] | None = None) -> DataFrame:
     """Repair job: recompute the alerts of some routes and replace only theirs in a stored table.
