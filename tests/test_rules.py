@@ -11,7 +11,7 @@ from tests import model
 from tests.scenarios import alert_tuple, raw_frames
 
 SCENARIOS = {
-    # Scenarios of the original test suite.
+    # Basic scenarios: answer, wait, release, depart, unknown travel.
     "F1": ([("U", "u1", "8_TRAIN", "12:00"), ("R", "r1"), ("U", "u2", "8_PLANE", "11:58"),
             ("U", "u3", "5_PLANE", "07:00", "X#Y")],
            [("r1", "8_TRAIN", "12:00", None, None, None),
