@@ -6,10 +6,12 @@ operator returns, so that results can be compared without moving texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.llm import exact_dedup, sharding
+from routecast.llm import exact_dedup, packing, piece_codec, sharding
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -33,3 +35,24 @@ def shuffled_document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def encoded_and_decoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and the text those ids decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    tokens = piece_codec.encode_texts(_table(spark, sf_dir, "documents"), model)
+    return piece_codec.decode_ids(tokens, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer, capacity=2048, end_id=0)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
