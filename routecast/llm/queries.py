@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.llm import exact_dedup, packing, piece_codec, sharding
+from routecast.llm import exact_dedup, language_id, packing, piece_codec, sharding
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,12 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     packed = packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer, capacity=2048, end_id=0)
     return packed.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document; a quarter of them is held out from learning to measure accuracy."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    profiles = language_id.learn_profiles(docs.filter(~held_out))
+    return language_id.identify_languages(docs, profiles).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
