@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.llm import exact_dedup, language_id, packing, piece_codec, sharding
+from routecast.llm import exact_dedup, language_id, packing, personal_data, piece_codec, repeated_passages, sharding
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,26 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     profiles = language_id.learn_profiles(docs.filter(~held_out))
     return language_id.identify_languages(docs, profiles).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = personal_data.spans_by_document(personal_data.find_personal_data(docs))
+    base = F.filter("spans", lambda s: s["base"])
+    joined = lambda spans: F.coalesce(F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","), F.lit(""))
+    count = lambda kind: F.coalesce(F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))), F.lit(0)).cast("long")
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id",
+        *[F.when(F.col("spans").isNull(), F.lit(0)).otherwise(count(k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
+def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier document has too."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeated_passages(docs, size=50).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
