@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.llm import exact_dedup, language_id, packing, personal_data, piece_codec, repeated_passages, sharding
+from routecast.llm import exact_dedup, language_id, packing, personal_data, piece_codec, repeated_passages, sharding, similar_texts
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,8 @@ def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> Dat
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeated_passages(docs, size=50).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents whose sets of five-word n-grams have a Jaccard similarity of 0.8 or more, in groups."""
+    return similar_texts.similar_documents(_table(spark, sf_dir, "documents"), threshold=0.8, size=5)
