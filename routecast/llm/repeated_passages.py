@@ -5,7 +5,7 @@ smallest hash among the word n-grams in it. Neighbouring windows mostly share th
 they travel together as one packed string; windows with equal words always meet in one bucket,
 where sorting them shows the first document that has each.
 
-Only minimisers that occur in two documents are packed. Where one occurs very often, its windows are
+Only minimisers that occur in two different texts are packed. Where one occurs very often, its windows are
 counted by digest instead, with partial sums before the shuffle, so no task gathers a hot passage.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from routecast.llm.piece_codec import slices
 from routecast.llm.staging import stage
-from routecast.llm.words import Words, words
+from routecast.llm.words import Words, mix, words
 
 GRAM = 8
 HOT = 30_000
@@ -46,7 +46,7 @@ def _minimisers(found: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _super_runs(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, start, windows and minimiser of each run, without the words."""
+    """doc_id, start, windows and minimiser of each run, without the words, and two hashes of the whole text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,11 +55,17 @@ def _super_runs(docs: DataFrame, size: int) -> DataFrame:
                 first, n, minimiser = _minimisers(found, size)
                 text = np.searchsorted(found.first, first, side="right") - 1
                 ids = small.column(0).to_numpy(zero_copy_only=False)
+                place = np.arange(len(found.hashes)) - np.repeat(found.first[:-1], np.diff(found.first))
+                whole = [np.concatenate([[np.uint64(0)], np.cumsum(mix(found.hashes + mix(place.astype(np.uint64) + np.uint64(seed))))])
+                         for seed in (1, 1 << 40)]
+                whole = [(x[found.first[1:]] - x[found.first[:-1]]).view(np.int64)[text] for x in whole]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[text], pa.int64()), pa.array((first - found.first[text]).astype(np.int32)),
-                     pa.array(n.astype(np.int32)), pa.array(minimiser)], ["doc_id", "start", "windows", "minimiser"])
+                     pa.array(n.astype(np.int32)), pa.array(minimiser), *map(pa.array, whole)],
+                    ["doc_id", "start", "windows", "minimiser", "text_hash", "text_check"])
 
-    return docs.mapInArrow(scan, "doc_id long, start int, windows int, minimiser long")
+    return docs.mapInArrow(
+        scan, "doc_id long, start int, windows int, minimiser long, text_hash long, text_check long")
 
 
 def _packed(docs_with_runs: DataFrame, size: int) -> DataFrame:
@@ -125,12 +131,19 @@ def repeated_ranges(docs: DataFrame, size: int = 50, hot: int = HOT) -> DataFram
     ``docs`` has doc_id and text. Ranges may overlap. ``hot`` only decides how windows are counted.
     """
     runs = stage(_super_runs(docs, size), "window_runs")
+    # Documents of equal words repeat the first of them as a whole; only passages of different texts are packed.
+    texts = runs.groupBy("doc_id", "text_hash", "text_check").agg(F.sum("windows").alias("windows"))
+    same = ["text_hash", "text_check", "windows"]
+    originals = texts.groupBy(same).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    copies = texts.join(originals, same).filter("doc_id > first_id").select(
+        "doc_id", F.lit(0).alias("start"), (F.col("windows") + size - 1).cast("int").alias("end"))
     shared = (
-        runs.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n"))
+        runs.groupBy("minimiser")
+        .agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"), F.count(F.lit(1)).alias("n"))
         .filter("low < high").select("minimiser", (F.col("n") > hot).alias("hot"))
     )
     by_doc = (
-        runs.join(shared, "minimiser")
+        runs.select("doc_id", "start", "windows", "minimiser").join(shared, "minimiser")
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "minimiser", "hot")).alias("runs"))
     )
     packed = stage(_packed(docs.join(by_doc, "doc_id").select("doc_id", "text", "runs"), size), "packed_windows")
@@ -143,7 +156,7 @@ def repeated_ranges(docs: DataFrame, size: int = 50, hot: int = HOT) -> DataFram
     first = windows.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     by_digest = windows.join(first, "digest").filter("doc_id > first_id").select(
         "doc_id", "start", (F.col("start") + size).alias("end"))
-    return in_buckets.unionByName(by_digest)
+    return copies.unionByName(in_buckets).unionByName(by_digest)
 
 
 def remove_repeated_passages(
