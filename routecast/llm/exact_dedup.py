@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routecast.llm.staging import shuffle_width, stage
+from routecast.llm.staging import shuffle_width, stage, without
 
 # Blanks that do not count when texts are compared: space, tab, line feed, vertical tab, form feed, return.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -88,5 +88,5 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each exact text, all columns unchanged."""
-    dropped = exact_duplicates(docs, id_col, text_col).filter("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    dropped = exact_duplicates(docs, id_col, text_col).filter("not kept")
+    return without(docs, dropped, id_col, "exact_copies")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routecast.llm.piece_codec import slices
+from routecast.llm.staging import without
 
 DIMENSIONS = 1024
 LETTERS = 64  # 0 stands for everything between words; a to z have their own places, other letters share the rest
@@ -137,3 +138,11 @@ def identify_languages(
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
         predict, "doc_id long, lang_pred string, score double")
+
+
+def in_known_languages(
+    docs: DataFrame, profiles: dict[str, np.ndarray], min_score: float = 0.05, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` without texts that have no letters or resemble no language of ``profiles``."""
+    found = identify_languages(docs, profiles, id_col, text_col)
+    return without(docs, found.filter((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)), id_col, "languages")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.llm import exact_dedup, language_id, packing, personal_data, piece_codec, repeated_passages, sharding, similar_texts
+from routecast.llm import exact_dedup, language_id, near_vectors, packing, personal_data, piece_codec, repeated_passages, sharding, similar_texts
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,8 @@ def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> Dat
 def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents whose sets of five-word n-grams have a Jaccard similarity of 0.8 or more, in groups."""
     return similar_texts.similar_documents(_table(spark, sf_dir, "documents"), threshold=0.8, size=5)
+
+
+def near_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings whose cosine is 0.9 or more, in groups."""
+    return near_vectors.near_vectors(_table(spark, sf_dir, "embeddings"), threshold=0.9)

@@ -39,7 +39,7 @@ def write_shards(
     buckets = max(1, math.ceil(n_bytes / bucket_bytes), shuffle_width(docs.sparkSession))
     scattered = docs.select(
         F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(buckets)).alias("bucket"),
-        F.struct(F.xxhash64(F.col(id_col), F.lit(seed)).alias("_order"), *docs.columns).alias("row"),
+        F.struct(F.xxhash64(F.col(id_col), F.lit(seed)).alias("order"), F.struct(*docs.columns).alias("record")).alias("row"),
     )
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     first = (
@@ -58,12 +58,12 @@ def write_shards(
     rank, edge = F.col("first") + F.col("place"), larger * (small + 1)
     in_larger = rank < edge
     placed = shuffled.select(
-        "row.*",
+        "row.record.*",
         F.when(in_larger, F.floor(rank / (small + 1)))
         .otherwise(larger + F.floor((rank - edge) / max(1, small))).cast("int").alias("shard"),
         F.when(in_larger, F.pmod(rank, F.lit(small + 1)))
         .otherwise(F.pmod(rank - edge, F.lit(max(1, small)))).cast("long").alias("slot"),
-    ).drop("_order")
+    )
     placed.write.partitionBy("shard").option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from routecast.llm.components import connected_components
 from routecast.llm.piece_codec import slices
-from routecast.llm.staging import stage
+from routecast.llm.staging import stage, without
 from routecast.llm.words import mix, words
 
 BLOCK = 3000
@@ -199,5 +199,5 @@ def similar_documents(
 
 def without_similar(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group of similar texts."""
-    dropped = similar_documents(docs, threshold, id_col=id_col, text_col=text_col).filter("doc_id != group_id")
-    return docs.join(dropped.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs.columns)
+    similar = similar_documents(docs, threshold, id_col=id_col, text_col=text_col)
+    return without(docs, similar.filter("doc_id != group_id"), id_col, "similar_texts")
