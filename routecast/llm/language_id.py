@@ -20,7 +20,7 @@ from routecast.llm.piece_codec import slices
 from routecast.llm.staging import without
 
 DIMENSIONS = 1024
-LETTERS = 64  # 0 stands for everything between words; a to z have their own places, other letters share the rest
+LETTERS = 40  # 0 stands for everything between words; a to z have their own places, other letters share the rest
 UNDETERMINED = "und"
 
 
@@ -61,7 +61,7 @@ class Space:
     def bundle(self, trigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         new = trigrams[self.rows[trigrams] < 0]
         if len(new):
-            if len(self.vectors) > 50_000:  # bounds a worker's memory; vectors are bound again when needed
+            if len(self.vectors) > 30_000:  # bounds a worker's memory; vectors are bound again when needed
                 self.rows[:], self.vectors, new = -1, self.vectors[:0], trigrams
             a, b, c = new // LETTERS**2, new // LETTERS % LETTERS, new % LETTERS
             bound = self.placed[0][a] * self.placed[1][b] * self.placed[2][c]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from routecast.llm.piece_codec import slices
 from routecast.llm.staging import stage
 
-MEMORY = 600_000
+MEMORY = 200_000
 # A blank next to other white space.
 ODD_BLANK = re.compile(r"\s | \s")
 

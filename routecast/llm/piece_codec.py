@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 BLANK = "▁"
 # Words and token pairs a worker remembers. Forgetting them costs time, never results.
-MEMORY = 600_000
+MEMORY = 200_000
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 RUNS = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 
@@ -34,7 +34,6 @@ class PieceCodec:
     """Encoder and decoder for one BPE model with byte fallback, identity normalisation and a dummy prefix."""
 
     def __init__(self, model: bytes):
-        import ahocorasick
         from sentencepiece import sentencepiece_model_pb2 as pb
 
         proto = pb.ModelProto()
@@ -56,13 +55,20 @@ class PieceCodec:
             else b"" if k == CONTROL else " ⁇ ".encode() if k == UNKNOWN else p.replace(BLANK, " ").encode()
             for i, (p, k) in enumerate(zip(self.pieces, self.kinds))
         ]
-        self.automaton = ahocorasick.Automaton()
-        for piece, i in self.ids.items():
-            self.automaton.add_word(piece, (len(piece), i))
-        self.automaton.make_automaton()
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}  # by left id x vocabulary size + right id
         self.words: dict[str, bytes] = {}
 
+    @cached_property
+    def automaton(self):
+        """Finds every piece that ends at each character; only encoding needs it."""
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for piece, i in self.ids.items():
+            automaton.add_word(piece, (len(piece), i))
+        automaton.make_automaton()
+        return automaton
+
     def merged(self, text: str) -> list[str]:
         """Encoding by its definition: merge the best-scored neighbours, leftmost first, until none is left."""
         parts = list(text)
@@ -83,23 +89,22 @@ class PieceCodec:
         fits = self.merged(a + b) == [a, b]
         if len(self.compatible) >= 2 * MEMORY:
             self.compatible.clear()
-        self.compatible[left, right] = fits
+        self.compatible[left * len(self.pieces) + right] = fits
         return fits
 
     def _known(self, text: str) -> list[int]:
         """Ids of a text whose characters all occur in the vocabulary."""
         last = [-1] * (len(text) + 1)
         starts = last[:]
-        fits = self.compatible.get
+        fits, vocabulary = self.compatible.get, len(self.pieces)
         for end, (length, token) in self.automaton.iter(text):
             end += 1
             if last[end] < 0:
                 start = end - length
                 if start:
-                    pair = (last[start], token)
-                    fit = fits(pair)
+                    fit = fits(last[start] * vocabulary + token)
                     if fit is None:
-                        fit = self._pair_fits(*pair)
+                        fit = self._pair_fits(last[start], token)
                     if not fit:
                         continue
                 last[end] = token
@@ -221,7 +226,7 @@ def decode_ids(tokens: DataFrame, model: bytes) -> DataFrame:
     return tokens.drop("decoded").mapInArrow(decode, schema)
 
 
-def slices(batch: pa.RecordBatch, column: int, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of each part take about ``limit`` bytes, or one long text."""
     if not batch.num_rows:
         return

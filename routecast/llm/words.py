@@ -64,7 +64,7 @@ def words(texts: pa.Array) -> Words:
     after = np.append(blank[1:], True) if len(data) else blank
     starts = np.flatnonzero(~blank & (before | cut[:-1]))
     ends = np.flatnonzero(~blank & (after | cut[1:])) + 1
-    power, inverse = _powers(1 << max(22, int(len(data)).bit_length()))
+    power, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
     total = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[data] * power[: len(data)])])
     hashes = mix((total[ends] - total[starts]) * inverse[starts])
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
