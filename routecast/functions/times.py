@@ -22,9 +22,12 @@ NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:
-    """Epoch seconds (decimal) to a timestamp, truncated toward the past to microseconds."""
-    micros = F.floor(seconds * F.lit(1000000)).cast("bigint")
-    return F.timestamp_micros(micros)
+    """Epoch seconds (decimal) to a timestamp, truncated toward the past to microseconds.
+
+    Null beyond the years 1 to 9999, such as for epoch milliseconds.
+    """
+    in_range = (seconds >= F.lit(-62135596800)) & (seconds < F.lit(253402300800))
+    return F.when(in_range, F.timestamp_micros(F.floor(F.try_multiply(seconds, F.lit(1000000))).try_cast("bigint")))
 
 
 def iso_text_to_ts(text: Column) -> Column:
@@ -40,7 +43,7 @@ def variant_to_ts(v: Column, kind: Column | None = None) -> Column:
     ``kind`` is ``schema_of_variant(v)`` when the caller already has it.
     """
     kind = F.schema_of_variant(v) if kind is None else kind
-    as_number = epoch_seconds_to_ts(F.try_variant_get(v, "$", "decimal(38,9)"))
+    as_number = epoch_seconds_to_ts(F.try_variant_get(v, "$", "decimal(38,18)"))
     as_text = iso_text_to_ts(F.try_variant_get(v, "$", "string"))
     return F.when(kind.rlike(NUMERIC_VARIANT), as_number).when(kind == "STRING", as_text)
 

@@ -130,9 +130,9 @@ def read_all_raw(spark: SparkSession, base: str, prefix: str = "") -> dict[str,
 def distinct_records(raw: DataFrame) -> DataFrame:
     """Collapse landed copies: one row per (partition, offset).
 
-    Copies are equal in every column, so any representative will do. The
-    dedupe is a hash aggregate, so copies collapse map-side before the shuffle
-    even when one record was landed a very large number of times.
+    Copies are equal in every column, so any representative will do. They
+    collapse in partial aggregates before the shuffle, even when one record
+    was landed a very large number of times.
     """
     return raw.dropDuplicates(["partition", "offset"])
 
@@ -142,15 +142,23 @@ def classify(raw: DataFrame, feed: str) -> DataFrame:
 
     The work is staged so that each derived value (the parse, the type of
     each field, each time) is computed once per row.
+
+    The parsers stop after the first JSON value, so text behind it would pass.
+    A payload counts as JSON only if it also parses as the one element of an
+    array and as the one member of an object.
     """
     spec = SPECS[feed]
+    # A repeated name inside a field makes that field the wrong type, not the record unreadable.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     allowed = F.array(*[F.lit(f.json_name) for f in spec.fields])
     text = F.col("value").cast("string")
     parsed = raw.select(
         "*",
         F.from_json(text, spec.payload_schema).alias("__p"),
         F.json_object_keys(text).alias("__keys"),
-        F.is_valid_utf8(text).alias("__utf8"),
+        (F.is_valid_utf8(text)
+         & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+         & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()).alias("__json"),
     )
     kinds = parsed.select(
         "*", *[F.schema_of_variant(F.col("__p")[f.json_name]).alias(f"__k_{f.column}")
@@ -162,7 +170,7 @@ def classify(raw: DataFrame, feed: str) -> DataFrame:
             values.append(variant_to_ts(v, k).alias(f.column))
         else:
             values.append(F.when(k == "STRING", F.try_variant_get(v, "$", "string")).alias(f.column))
-    typed = kinds.select(*raw.columns, "__keys", "__utf8",
+    typed = kinds.select(*raw.columns, "__keys", "__json",
                          *[f"__k_{c}" for c in spec.columns], *values)
 
     def kind(f: Field) -> Column:
@@ -180,7 +188,7 @@ def classify(raw: DataFrame, feed: str) -> DataFrame:
     missing = any_of([F.col(by_name[name].column).isNull() for name in spec.required])
     error = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~F.col("__utf8") | F.col("__keys").isNull(), F.lit("not_object"))
+        .when(~F.col("__json") | F.col("__keys").isNull(), F.lit("not_object"))
         .when(unknown, F.lit("unknown_field"))
         .when(bad_time, F.lit("bad_time"))
         .when(wrong_type, F.lit("wrong_type"))

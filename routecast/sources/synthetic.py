@@ -18,6 +18,7 @@ so they are distinct.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,11 @@ def first_stations(spark: SparkSession, base: str, count: int) -> list[str]:
     return [r["loc"] for r in locs.distinct().orderBy("loc").limit(count).collect()]
 
 
+def _feed_seed(seed: int, feed: str) -> int:
+    """A seed of the feed's own, so that feeds drawn with one seed do not repeat each other."""
+    return zlib.crc32(f"{seed}:{feed}".encode())
+
+
 def _draw(seed: int, name: str, k: int | Column) -> Column:
     k = F.lit(k) if isinstance(k, int) else k
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(name), F.col("id")), k)
@@ -88,6 +94,7 @@ def timetable_updates(spark: SparkSession, stations: list[str], n: int, seed: in
     Rows are numbered from ``first_row``; ``keep_row`` keeps that number as ``row``.
     """
     _check(stations)
+    seed = _feed_seed(seed, travel_type)
     dep, arr = _route(stations, seed, limit)
     slot_col = F.lit(slot) if slot is not None else _draw(seed, "slot", 24)
     rows = spark.range(first_row, first_row + n).select(
@@ -106,6 +113,7 @@ def requests(spark: SparkSession, stations: list[str], n: int, seed: int, limit:
              keep_row: bool = False) -> DataFrame:
     """``n`` generated requests on drawn routes."""
     _check(stations)
+    seed = _feed_seed(seed, "request")
     dep, arr = _route(stations, seed, limit)
     return spark.range(n).select(_uuid(seed, "request").alias("id"), dep.alias("departure_location"),
                                  arr.alias("arrival_location"), *_row(keep_row))
@@ -115,6 +123,7 @@ def departures(spark: SparkSession, stations: list[str], n: int, seed: int, now:
                slot: int | None = None, limit: int = 1, keep_row: bool = False) -> DataFrame:
     """``n`` generated departures, of a drawn type, independent of any timetable."""
     _check(stations)
+    seed = _feed_seed(seed, "departure")
     dep, arr = _route(stations, seed, limit)
     slot_col = F.lit(slot) if slot is not None else _draw(seed, "slot", 24)
     kind = F.when(_draw(seed, "type", 2) == 0, F.lit("TRAIN")).otherwise(F.lit("PLANE"))

@@ -59,6 +59,33 @@ def test_classify_reasons(spark):
     assert [r["error"] for r in got] == EXPECTED_ERRORS
 
 
+# Made-up broken payloads: the good one with text behind it, joined, in single quotes, and so on.
+GOOD = ('{"updateId":"u","travelId":"A#B#1_TRAIN","departureLocation":"A","arrivalLocation":"B",'
+        '"arrivalTime":1772611200}')
+
+
+@pytest.mark.parametrize("payload, reason", [
+    (GOOD, None),
+    (GOOD + " xyz", "not_object"),
+    (GOOD + GOOD, "not_object"),
+    (GOOD + "],[", "not_object"),
+    (GOOD + ',"x":1', "not_object"),
+    (GOOD.replace('"', "'"), "not_object"),
+    (GOOD.replace('"u"', '"u\nv"'), "not_object"),
+    (GOOD.replace('"u"', '{"a":1,"a":2}'), "wrong_type"),
+    (GOOD.replace("1772611200", "1772611200000000"), "bad_time"),
+    (GOOD.replace("1772611200", "1772611200000"), "bad_time"),
+    (GOOD.replace("1772611200", "1e28"), "bad_time"),
+])
+def test_malformed_payloads_are_set_aside(spark, payload, reason):
+    assert [r["error"] for r in fd.classify(_raw(spark, [payload]), fd.TRAIN_FEED).collect()] == [reason]
+
+
+def test_long_fractions_are_truncated(spark):
+    raw = _raw(spark, [GOOD.replace("1772611200", "1772611200.9999999999")])
+    assert fd.decode(raw, fd.TRAIN_FEED).first()["arrival_time"] == dt.datetime(2026, 3, 4, 8, 0, 0, 999999)
+
+
 def test_invalid_utf8_is_not_object(spark):
     got = fd.classify(_raw(spark, [b'{"id":"\xff","departureLocation":"A","arrivalLocation":"B"}']),
                       fd.REQUEST_FEED).collect()

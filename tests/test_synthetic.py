@@ -53,3 +53,12 @@ def test_load_feeds_decode_without_dead_letters(spark, data_dir):
     assert replay.dead_letters.count() == 0
     assert feeds.groupBy("feed", "partition", "offset").count().where("count > 1").count() == 0
     assert replay.alerts.count() > 0
+
+
+def test_departures_do_not_repeat_the_timetable(spark):
+    now = dt.datetime(2026, 3, 4, 8, 0)
+    stations = ["AAAAA", "BBBBB", "CCCCC"]
+    updates = sy.timetable_updates(spark, stations, 200, 7, now, "TRAIN", keep_row=True)
+    left = sy.departures(spark, stations, 200, 7, now, keep_row=True)
+    same = updates.join(left, "row").filter("departure_time = effective_departure_time")
+    assert same.count() < 5
