@@ -58,7 +58,7 @@ def test_load_feeds_decode_without_dead_letters(spark, data_dir):
 def test_departures_do_not_repeat_the_timetable(spark):
     now = dt.datetime(2026, 3, 4, 8, 0)
     stations = ["AAAAA", "BBBBB", "CCCCC"]
-    updates = sy.timetable_updates(spark, stations, 200, 7, now, "TRAIN", keep_row=True)
-    left = sy.departures(spark, stations, 200, 7, now, keep_row=True)
+    updates = g.timetable_updates(spark, stations, 200, 7, now, "TRAIN", keep_row=True)
+    left = g.departures(spark, stations, 200, 7, now, keep_row=True)
     same = updates.join(left, "row").filter("departure_time = effective_departure_time")
     assert same.count() < 5
