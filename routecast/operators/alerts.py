@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.operators.event_log import ROUTE
-from routecast.operators.sequencing import block_of, next_in_group, prior_count
+from routecast.operators.sequencing import FANOUT, block_of, coarser, next_in_group, prior_sums
 
 ALERT_COLUMNS = [
     "id", "travel_id", "last_travel_id", "update_id", "travel_type", *ROUTE,
@@ -42,14 +42,18 @@ DEPARTED = "DEPARTED"
 
 
 def with_epochs(timeline: DataFrame) -> DataFrame:
-    """Mark closing departures and number the epochs they separate."""
+    """Mark closing departures, number the epochs they separate and count earlier updates."""
     closing = (F.col("kind") == "departure") & (F.col("travel_id") == F.col("prev_best.travel_id"))
-    flagged = timeline.withColumn("closing", F.coalesce(closing, F.lit(False)))
-    return prior_count(flagged, ROUTE, "seq", "block", "closing", "epoch")
+    flagged = timeline.withColumn("closing", F.coalesce(closing, F.lit(False))).withColumns({
+        "__closing": F.col("closing").cast("bigint"),
+        "__update": (F.col("kind") == "update").cast("bigint")})
+    counted = prior_sums(flagged, ROUTE, "seq", "block", {"__closing": "epoch", "__update": "updates"})
+    return counted.drop("__closing", "__update")
 
 
 def _trigger() -> Column:
-    return F.struct("seq", "record_id", "feed", "partition", "offset", "event_ts", "best", "prev_best")
+    return F.struct("seq", "record_id", "feed", "partition", "offset", "event_ts", "best", "prev_best",
+                    "updates")
 
 
 def epoch_summary(epochs: DataFrame) -> DataFrame:
@@ -102,7 +106,9 @@ class AlertRules:
         self.epochs = epochs
         self.summary = epoch_summary(self.epochs)
         requests = self.epochs.where(F.col("kind") == "request").withColumnRenamed("record_id", "id")
-        self.requests = next_in_group(requests, [*ROUTE, "id"], "seq", "block", "next_same")
+        self.requests = next_in_group(
+            requests.withColumn("__wide", coarser("block")), [*ROUTE, "id"], "seq", "__wide",
+            "next_same", carry=["updates"], depth=0)
 
     # -- requests -------------------------------------------------------------------------
     def immediate(self) -> DataFrame:
@@ -119,6 +125,8 @@ class AlertRules:
             F.min("event_ts").alias("waiting_since"),
             F.count(F.lit(1)).alias("records"),
             F.max_by("next_same", "seq").alias("next_same"),
+            F.max_by("next_same_updates", "seq").alias("next_same_updates"),
+            F.min("partition").alias("least_partition"),
         )
         return chains.join(self.summary.select(*ROUTE, "epoch", "first_update"), [*ROUTE, "epoch"], "left")
 
@@ -133,18 +141,34 @@ class AlertRules:
 
     # -- activations ----------------------------------------------------------------------
     def activations(self) -> DataFrame:
-        """Spans during which a request holds a travel: (act_seq, end_seq), end exclusive."""
+        """Spans during which a request holds a travel: (act_seq, end_seq), end exclusive.
+
+        ``first`` is what the opening alert told; ``replans`` counts the updates inside the span.
+        """
         direct = self.requests.where(F.col("prev_best").isNotNull()).select(
-            *ROUTE, "id", "epoch", F.col("seq").alias("act_seq"), "next_same")
-        released = self.wait_chains().where(F.col("first_update").isNotNull()).select(
-            *ROUTE, "id", "epoch", F.col("first_update.seq").alias("act_seq"), "next_same")
+            *ROUTE, "id", "epoch", F.col("seq").alias("act_seq"), F.lit(False).alias("released"),
+            "next_same", "next_same_updates", F.col("updates").alias("__from"),
+            F.struct(F.col("prev_best").alias("travel"), _null().alias("update_id"),
+                     F.struct("seq", "feed", "partition", "offset", "event_ts").alias("trigger"))
+            .alias("first"))
+        u = F.col("first_update")
+        released = self.wait_chains().where(u.isNotNull()).select(
+            *ROUTE, "id", "epoch", u["seq"].alias("act_seq"), F.lit(True).alias("released"),
+            "next_same", "next_same_updates", (u["updates"] + 1).alias("__from"),
+            F.struct(u["best"].alias("travel"), u["record_id"].alias("update_id"),
+                     F.struct(*[u[c].alias(c) for c in ("seq", "feed", "partition", "offset", "event_ts")])
+                     .alias("trigger")).alias("first"))
         acts = direct.unionByName(released).join(
             self.summary.select(*ROUTE, "epoch", "close", "last_update"), [*ROUTE, "epoch"])
         close_seq = F.col("close.seq")
         by_close = close_seq.isNotNull() & (F.col("next_same").isNull() | (close_seq < F.col("next_same")))
+        until = F.when(by_close, F.col("close.updates")).otherwise(
+            F.coalesce("next_same_updates", F.col("last_update.updates") + 1, "__from"))
         return (
             acts.withColumn("ended_by_close", by_close)
             .withColumn("end_seq", F.when(by_close, close_seq).otherwise(F.col("next_same")))
+            .withColumn("replans", until - F.col("__from"))
+            .drop("__from", "next_same_updates")
         )
 
     def replan(self) -> DataFrame:
@@ -152,15 +176,16 @@ class AlertRules:
 
         Activations are spread over the blocks they span and joined to the
         updates of each block, so a long-lived request on a busy route is
-        handled by many tasks.
+        handled by many tasks. The blocks are listed in two steps to keep each list short.
         """
-        last = self.epochs.groupBy(*ROUTE).agg(F.max("seq").alias("__last"))
-        acts = self.activations().join(last, ROUTE).withColumn(
-            "__end", F.coalesce(F.col("end_seq"), F.col("__last") + 1))
-        spread = acts.select(
+        acts = self.activations().where(F.col("replans") > 0).withColumn(
+            "__end", F.coalesce(F.col("end_seq"), F.col("last_update.seq") + 1))
+        first, last = block_of("act_seq", self.block_size), block_of(F.col("__end") - 1, self.block_size)
+        stretches = acts.select(*ROUTE, "id", "act_seq", "__end", last.alias("__last"),
+                                F.explode(F.sequence(first, last, F.lit(FANOUT))).alias("__b"))
+        spread = stretches.select(
             *ROUTE, "id", "act_seq", "__end",
-            F.explode(F.sequence(block_of("act_seq", self.block_size),
-                                 block_of(F.col("__end") - 1, self.block_size))).alias("block"),
+            F.explode(F.sequence("__b", F.least("__last", F.col("__b") + (FANOUT - 1)))).alias("block"),
         ).alias("a")
         updates = self.epochs.where(F.col("kind") == "update").select(
             *ROUTE, "block", "seq", "record_id", "feed", "partition", "offset", "event_ts",
@@ -194,21 +219,66 @@ class AlertRules:
         return reduce(DataFrame.unionByName,
                       [self.immediate(), self.release(), self.replan(), self.departure()])
 
+    # -- counts, without building the alerts -----------------------------------------------
+    def per_event(self) -> DataFrame:
+        """Every event with the number of alerts it triggered, by kind.
+
+        An update re-alerts the requests that are active at its position: a
+        running sum of activations opened and ended before it.
+        """
+        ended = F.struct(F.col("end_seq").alias("seq"), F.lit(-1).alias("opened"), F.lit(0).alias("release"),
+                         F.col("ended_by_close").cast("int").alias("departure"))
+        began = F.struct(F.col("act_seq").alias("seq"), F.lit(1).alias("opened"),
+                         F.col("released").cast("int").alias("release"), F.lit(0).alias("departure"))
+        marks = (
+            self.activations().select(*ROUTE, F.explode(F.array(began, ended)).alias("m"))
+            .where(F.col("m.seq").isNotNull())
+            .groupBy(*ROUTE, F.col("m.seq").alias("seq"))
+            .agg(*[F.sum(f"m.{c}").alias(c) for c in ("opened", "release", "departure")])
+        )
+        events = self.epochs.join(marks, [*ROUTE, "seq"], "left").fillna(0, ["opened", "release", "departure"])
+        counted = prior_sums(events, ROUTE, "seq", "block", {"opened": "__active"})
+        replan = F.when(F.col("kind") == "update", F.col("__active")).otherwise(F.lit(0))
+        moved = F.col("best.travel_id") != F.col("prev_best.travel_id")
+        immediate = (F.col("kind") == "request") & F.col("prev_best").isNotNull()
+        return counted.select(
+            *ROUTE, "seq", "kind", "feed", "partition", "offset", "event_ts", "travel_id",
+            immediate.cast("bigint").alias("immediate"), "release", replan.alias("replan"), "departure",
+            F.when(moved, replan).otherwise(F.lit(0)).alias("changed"))
+
+    def per_request(self) -> DataFrame:
+        """Alert count, last reason and last travel of every (route, id) that was ever alerted."""
+        acts = self.activations()
+        travel, _, _, _ = self._latest()
+        last = F.struct(
+            F.when(F.col("ended_by_close"), F.lit(DEPARTED)).alias("reason"),
+            F.when(F.col("ended_by_close"), F.col("close.prev_best.travel_id"))
+            .otherwise(travel["travel_id"]).alias("travel_id"))
+        return acts.groupBy(*ROUTE, "id").agg(
+            F.sum(1 + F.col("replans") + F.col("ended_by_close").cast("bigint")).alias("alerts"),
+            F.max_by(last, "act_seq").alias("last"))
+
     # -- end state ------------------------------------------------------------------------
-    def active(self, alerts: DataFrame | None = None) -> DataFrame:
+    @staticmethod
+    def _latest() -> tuple[Column, Column, Column, Column]:
+        """Travel, last travel id, update id and trigger of an open activation's latest alert."""
+        u, first = F.col("last_update"), F.col("first")
+        again = F.coalesce(u["seq"] > F.col("act_seq"), F.lit(False))
+        trigger = F.struct(*[F.when(again, u[c]).otherwise(first["trigger"][c]).alias(c)
+                             for c in ("seq", "feed", "partition", "offset", "event_ts")])
+        return (F.when(again, u["best"]).otherwise(first["travel"]),
+                F.when(again, u["prev_best"]["travel_id"]),
+                F.when(again, u["record_id"]).otherwise(first["update_id"]), trigger)
+
+    def active(self) -> DataFrame:
         """Requests holding a travel at the end, with their latest alert.
 
-        A request's latest alert has no reason exactly when it is still
-        active: every end of an activation sends a departure alert or a new
-        alert for the re-sent id.
+        They are the activations that nothing ended. Their latest alert comes
+        from the last update of the epoch, or from the activation itself.
         """
-        alerts = self.all_alerts() if alerts is None else alerts
-        latest = alerts.groupBy(*ROUTE, "id").agg(
-            F.max_by(F.struct(*[c for c in alerts.columns if c not in (*ROUTE, "id")]), "seq")
-            .alias("a"))
-        return latest.where(F.col("a.reason").isNull()).select(
-            *[F.col(c) if c in (*ROUTE, "id") else F.col(f"a.{c}").alias(c)
-              for c in ALERT_COLUMNS])
+        travel, last_travel_id, update_id, trigger = self._latest()
+        return self.activations().where(F.col("end_seq").isNull()).select(
+            *_alert("active", travel, last_travel_id, update_id, _null(), trigger)).select(*ALERT_COLUMNS)
 
 
 # Reference SQL (DuckDB) of the whole replay over the raw feed tables: the same rules written

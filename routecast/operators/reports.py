@@ -12,31 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routecast.functions.text import canonical_station
-from routecast.operators.alerts import ALERT_COLUMNS
+from routecast.operators.alerts import ALERT_COLUMNS, DEPARTED, AlertRules
 from routecast.operators.event_log import ROUTE
 from routecast.sources.feeds import (
     DEPARTURE_FEED, FEEDS, PLANE_FEED, REQUEST_FEED, TRAIN_FEED, decode_sql,
 )
 
 
-def request_outcomes(requests: DataFrame, alerts: DataFrame, active: DataFrame,
-                     waiting: DataFrame) -> DataFrame:
-    """One row per (route, id): how it ended, its alert count and final travel."""
-    firsts = requests.groupBy(*ROUTE, "id").agg(F.min("event_ts").alias("first_request_ts"))
-    per_alert = alerts.groupBy(*ROUTE, "id").agg(
-        F.count(F.lit(1)).alias("alerts"),
-        F.max_by(F.struct("reason", "travel_id"), "seq").alias("__last"))
-    act = active.select(*ROUTE, "id", F.lit(True).alias("__active"))
-    wait = waiting.select(*ROUTE, "id", F.lit(True).alias("__waiting"))
-    rows = (firsts.join(per_alert, [*ROUTE, "id"], "left")
-            .join(act, [*ROUTE, "id"], "left").join(wait, [*ROUTE, "id"], "left"))
-    outcome = (F.when(F.col("__last.reason") == "DEPARTED", F.lit("departed"))
-               .when(F.col("__active"), F.lit("active"))
+def request_outcomes(rules: AlertRules) -> DataFrame:
+    """One row per (route, id): how it ended, its alert count and final travel.
+
+    A request that departed and then waits again counts as departed: its latest alert says so.
+    """
+    firsts = rules.requests.groupBy(*ROUTE, "id").agg(F.min("event_ts").alias("first_request_ts"))
+    wait = rules.waiting().select(*ROUTE, "id", F.lit(True).alias("__waiting"))
+    rows = (firsts.join(rules.per_request(), [*ROUTE, "id"], "left")
+            .join(wait, [*ROUTE, "id"], "left"))
+    outcome = (F.when(F.col("last.reason") == DEPARTED, F.lit("departed"))
+               .when(F.col("last").isNotNull(), F.lit("active"))
                .when(F.col("__waiting"), F.lit("waiting")))
     return rows.select(
         *ROUTE, "id", outcome.alias("outcome"),
         F.coalesce(F.col("alerts"), F.lit(0)).cast("bigint").alias("alerts"),
-        F.col("__last.travel_id").alias("final_travel_id"), "first_request_ts")
+        F.col("last.travel_id").alias("final_travel_id"), "first_request_ts")
 
 
 def request_wait_times(chains: DataFrame) -> DataFrame:
@@ -58,31 +56,21 @@ def wait_time_quantiles(waits: DataFrame, accuracy: int = 10000) -> DataFrame:
                           F.col("__q")[1].alias("p90_us"), F.col("__q")[2].alias("p99_us"))
 
 
-def update_fanout(updates: DataFrame, alerts_internal: DataFrame) -> DataFrame:
+def update_fanout(events: DataFrame) -> DataFrame:
     """Per valid update record: replan, release and travel-changing replan alerts it caused."""
-    from_updates = alerts_internal.where(F.col("trigger_feed").isin(TRAIN_FEED, PLANE_FEED))
-    counts = from_updates.groupBy(
-        F.col("trigger_feed").alias("feed"), F.col("trigger_partition").alias("partition"),
-        F.col("trigger_offset").alias("offset"),
-    ).agg(
-        F.sum((F.col("alert_kind") == "replan").cast("bigint")).alias("replan"),
-        F.sum((F.col("alert_kind") == "release").cast("bigint")).alias("release"),
-        F.sum(((F.col("alert_kind") == "replan")
-               & (F.col("last_travel_id") != F.col("travel_id"))).cast("bigint")).alias("changed"),
-    )
-    rows = updates.select("feed", "partition", "offset", *ROUTE, "travel_id").join(
-        counts, ["feed", "partition", "offset"], "left")
-    return rows.select("feed", "partition", "offset", *ROUTE, "travel_id",
-                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                         for c in ("replan", "release", "changed")])
-
-
-def alert_counts_by_kind(alerts_internal: DataFrame) -> DataFrame:
+    return events.where(F.col("kind") == "update").select(
+        "feed", "partition", "offset", *ROUTE, "travel_id", "replan", "release", "changed")
+
+
+def alert_counts_by_kind(events: DataFrame) -> DataFrame:
     """Daily alert volume and distinct routes per alert kind."""
-    return alerts_internal.groupBy(F.to_date("event_ts").alias("day"),
-                                   F.col("alert_kind").alias("kind")).agg(
-        F.count(F.lit(1)).alias("alerts"),
-        F.count_distinct(*ROUTE).alias("routes"))
+    kinds = ("immediate", "release", "replan", "departure")
+    per_route = events.groupBy(F.to_date("event_ts").alias("day"), *ROUTE).agg(
+        *[F.sum(k).alias(k) for k in kinds])
+    counts = per_route.select("day", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("kind"), F.col(k).alias("alerts")) for k in kinds])).alias("c"))
+    return counts.where(F.col("c.alerts") > 0).groupBy("day", F.col("c.kind").alias("kind")).agg(
+        F.sum("c.alerts").alias("alerts"), F.count(F.lit(1)).alias("routes"))
 
 
 def dead_letter_counts(dead: DataFrame) -> DataFrame:
@@ -100,18 +88,13 @@ def stale_live_travels(live: DataFrame, best: DataFrame, instant, grace_seconds:
         "is_best", F.coalesce(F.col("__best"), F.lit(False))).drop("__best")
 
 
-def departure_effects(epochs: DataFrame, vers: DataFrame, alerts_internal: DataFrame) -> DataFrame:
+def departure_effects(events: DataFrame, vers: DataFrame) -> DataFrame:
     """What each valid departure did: closing (sent alerts), removed a live travel, or unknown."""
-    deps = epochs.where(F.col("kind") == "departure")
     ended = vers.where(F.col("ended_by") == "departure").select(
         *ROUTE, F.col("end_partition").alias("partition"), F.col("end_offset").alias("offset"),
         F.lit(True).alias("__ends"))
-    sent = alerts_internal.where(F.col("alert_kind") == "departure").groupBy(
-        F.col("trigger_partition").alias("partition"), F.col("trigger_offset").alias("offset"),
-    ).agg(F.count(F.lit(1)).alias("__alerts"))
-    rows = deps.join(ended, [*ROUTE, "partition", "offset"], "left").join(
-        sent, ["partition", "offset"], "left")
-    alerts = F.coalesce(F.col("__alerts"), F.lit(0)).cast("bigint")
+    rows = events.where(F.col("kind") == "departure").join(ended, [*ROUTE, "partition", "offset"], "left")
+    alerts = F.col("departure")
     effect = (F.when(alerts > 0, F.lit("closing"))
               .when(F.col("__ends"), F.lit("removed")).otherwise(F.lit("unknown")))
     return rows.select("partition", "offset", "event_ts", *ROUTE, "travel_id",
@@ -163,19 +146,17 @@ def location_spelling_variants(typed: dict[str, DataFrame]) -> DataFrame:
     return spellings.join(multi, "canonical").select("canonical", "spelling", "records")
 
 
-def route_load(log: DataFrame, alerts: DataFrame) -> DataFrame:
-    per_feed = log.groupBy(*ROUTE).agg(
-        *[F.sum((F.col("feed") == f).cast("bigint")).alias(name) for f, name in (
-            (REQUEST_FEED, "requests"), (TRAIN_FEED, "train_updates"),
-            (PLANE_FEED, "plane_updates"), (DEPARTURE_FEED, "departures"))])
-    per_alerts = alerts.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("alerts"))
-    rows = per_feed.join(per_alerts, ROUTE, "left")
-    return rows.select(*ROUTE, "requests", "train_updates", "plane_updates", "departures",
-                       F.coalesce(F.col("alerts"), F.lit(0)).cast("bigint").alias("alerts"))
+def route_load(events: DataFrame) -> DataFrame:
+    """Valid records per feed and alerts of every route."""
+    per_feed = [F.sum((F.col("feed") == f).cast("bigint")).alias(name) for f, name in (
+        (REQUEST_FEED, "requests"), (TRAIN_FEED, "train_updates"),
+        (PLANE_FEED, "plane_updates"), (DEPARTURE_FEED, "departures"))]
+    alerts = F.col("immediate") + F.col("release") + F.col("replan") + F.col("departure")
+    return events.groupBy(*ROUTE).agg(*per_feed, F.sum(alerts).alias("alerts"))
 
 
 def unserved_routes(typed: dict[str, DataFrame]) -> DataFrame:
-    served = typed[TRAIN_FEED].select(*ROUTE).unionByName(typed[PLANE_FEED].select(*ROUTE))
+    served = typed[TRAIN_FEED].select(*ROUTE).unionByName(typed[PLANE_FEED].select(*ROUTE)).distinct()
     asked = typed[REQUEST_FEED].groupBy(*ROUTE).agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("id").alias("customers"))
     return asked.join(served, ROUTE, "left_anti")

@@ -68,7 +68,8 @@ def block_of(seq: str | Column, block_size: int) -> Column:
 FANOUT = 1024
 
 
-def _coarser(block: str, fanout: int) -> Column:
+def coarser(block: str, fanout: int = FANOUT) -> Column:
+    """Index of the coarser block that holds ``fanout`` blocks."""
     return F.floor(F.col(block) / F.lit(int(fanout))).cast("bigint")
 
 
@@ -106,7 +107,7 @@ def next_in_group(
     )
     if depth > 0:
         level = f"__lvl_{tag}"
-        chained = next_in_group(firsts.withColumn(level, _coarser(block, fanout)), keys, block,
+        chained = next_in_group(firsts.withColumn(level, coarser(block, fanout)), keys, block,
                                 level, f"__nb_{tag}", carry=[first], depth=depth - 1, fanout=fanout)
         firsts = chained.select(*keys, block, F.col(f"__nb_{tag}_{first}").alias(nxt))
     else:
@@ -122,41 +123,41 @@ def next_in_group(
     return joined.drop(nxt, *[f"{nx}{c}" for c in carried])
 
 
-def prior_sum(
+def prior_sums(
     df: DataFrame,
     keys: Sequence[str],
     seq: str,
     block: str,
-    value: str,
-    out: str,
-    depth: int = 2,
+    values: dict[str, str],
+    depth: int = 1,
     fanout: int = FANOUT,
 ) -> DataFrame:
-    """Sum of ``value`` over earlier rows of the same group (strictly before; 0 if none).
+    """Sums over earlier rows of the same group (strictly before; 0 if none).
 
-    Split like :func:`next_in_group`: a running sum inside each block plus the
-    total of earlier blocks, itself computed the same way on the per-block table.
+    ``values`` maps summed columns to the names of their running sums. Split like
+    :func:`next_in_group`: a running sum inside each block plus the total of
+    earlier blocks, itself computed the same way on the per-block table.
     """
     keys = list(keys)
     tag = f"d{depth}"
-    total, base, local = f"__n_{tag}", f"__base_{tag}", f"__local_{tag}"
     inside = Window.partitionBy(*keys, block).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = df.groupBy(*keys, block).agg(F.sum(value).alias(total))
+    totals = {f"__n_{tag}_{out}": f"__base_{tag}_{out}" for out in values.values()}
+    per_block = df.groupBy(*keys, block).agg(
+        *[F.sum(value).alias(total) for value, total in zip(values, totals)])
     if depth > 0:
         level = f"__lvl_{tag}"
-        per_block = prior_sum(per_block.withColumn(level, _coarser(block, fanout)), keys, block,
-                              level, total, base, depth=depth - 1, fanout=fanout)
-        per_block = per_block.select(*keys, block, base)
+        per_block = prior_sums(per_block.withColumn(level, coarser(block, fanout)), keys, block,
+                               level, totals, depth - 1, fanout).select(*keys, block, *totals.values())
     else:
         before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-        per_block = per_block.select(
-            *keys, block, F.coalesce(F.sum(total).over(before), F.lit(0)).alias(base))
-    return (
-        df.withColumn(local, F.coalesce(F.sum(value).over(inside), F.lit(0)))
-        .join(per_block, [*keys, block])
-        .withColumn(out, (F.col(base) + F.col(local)).cast("bigint"))
-        .drop(local, base)
-    )
+        per_block = per_block.select(*keys, block, *[
+            F.coalesce(F.sum(total).over(before), F.lit(0)).alias(base) for total, base in totals.items()])
+    local = {f"__local_{tag}_{out}": F.coalesce(F.sum(value).over(inside), F.lit(0))
+             for value, out in values.items()}
+    joined = df.select("*", *[c.alias(name) for name, c in local.items()]).join(per_block, [*keys, block])
+    sums = {out: (F.col(base) + F.col(name)).cast("bigint")
+            for out, base, name in zip(values.values(), totals.values(), local)}
+    return joined.withColumns(sums).drop(*local, *totals.values())
 
 
 def prior_count(
@@ -166,42 +167,43 @@ def prior_count(
     block: str,
     flag: str | Column,
     out: str,
-    depth: int = 2,
+    depth: int = 1,
     fanout: int = FANOUT,
 ) -> DataFrame:
     """Number of earlier rows of the same group where ``flag`` holds (strictly before)."""
     flag_col = F.col(flag) if isinstance(flag, str) else flag
     df = df.withColumn("__flag", F.coalesce(flag_col, F.lit(False)).cast("bigint"))
-    return prior_sum(df, keys, seq, block, "__flag", out, depth, fanout).drop("__flag")
+    return prior_sums(df, keys, seq, block, {"__flag": out}, depth, fanout).drop("__flag")
 
 
-def prior_max(
-    df: DataFrame,
-    keys: Sequence[str],
-    seq: str,
-    block: str,
-    value: str,
-    out: str,
-    depth: int = 2,
-    fanout: int = FANOUT,
-) -> DataFrame:
+def prior_max(df: DataFrame, keys: Sequence[str], seq: str, block: str, value: str, out: str,
+              depth: int = 2, fanout: int = FANOUT) -> DataFrame:
     """Greatest ``value`` among earlier rows of the same group (strictly before; null if none)."""
-    keys = list(keys)
+    return _prior_extreme(df, list(keys), seq, block, value, out, depth, fanout, F.max, F.greatest)
+
+
+def prior_min(df: DataFrame, keys: Sequence[str], seq: str, block: str, value: str, out: str,
+              depth: int = 2, fanout: int = FANOUT) -> DataFrame:
+    """Least ``value`` among earlier rows of the same group (strictly before; null if none)."""
+    return _prior_extreme(df, list(keys), seq, block, value, out, depth, fanout, F.min, F.least)
+
+
+def _prior_extreme(df, keys, seq, block, value, out, depth, fanout, aggregate, pick) -> DataFrame:
     tag = f"d{depth}"
     top, carry, local = f"__m_{tag}", f"__carry_{tag}", f"__local_{tag}"
     inside = Window.partitionBy(*keys, block).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = df.groupBy(*keys, block).agg(F.max(value).alias(top))
+    per_block = df.groupBy(*keys, block).agg(aggregate(value).alias(top))
     if depth > 0:
         level = f"__lvl_{tag}"
-        per_block = prior_max(per_block.withColumn(level, _coarser(block, fanout)), keys, block,
-                              level, top, carry, depth=depth - 1, fanout=fanout)
+        per_block = _prior_extreme(per_block.withColumn(level, coarser(block, fanout)), keys, block,
+                                   level, top, carry, depth - 1, fanout, aggregate, pick)
         per_block = per_block.select(*keys, block, carry)
     else:
         before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-        per_block = per_block.select(*keys, block, F.max(top).over(before).alias(carry))
+        per_block = per_block.select(*keys, block, aggregate(top).over(before).alias(carry))
     return (
-        df.withColumn(local, F.max(value).over(inside))
+        df.withColumn(local, aggregate(value).over(inside))
         .join(per_block, [*keys, block])
-        .withColumn(out, F.greatest(local, carry))
+        .withColumn(out, pick(local, carry))
         .drop(local, carry)
     )

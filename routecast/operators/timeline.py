@@ -7,23 +7,24 @@ versions: an interval-stabbing minimum.
 
 It is computed per (route, block) so that no route is handled by one task:
 
-* blocks strictly inside a version's span see it at every position; those
-  versions are reduced to one minimum per block with a partial aggregate;
-* the (at most two) blocks where a version starts or ends are joined to the
-  events of that block with the exact position test.
-
-The join work per block is bounded by the block size times the versions that
-start or end there, and the pre-aggregation by the spans divided by the block
-size, so the whole step is linear in the records.
+* versions that start or end in a block are joined to its events with the exact
+  position test;
+* versions that never end are carried into later blocks by a running minimum;
+* an ended version covers the blocks strictly between its ends. They are
+  covered by few nodes of several sizes (1, 64 and 4096 blocks), each reduced to
+  one minimum, and a block looks up the three nodes that hold it.
+
+Every version therefore adds a bounded number of rows, up to routes of many
+millions of records, and no join matches on the route alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.operators.event_log import ROUTE
-from routecast.operators.sequencing import block_of
+from routecast.operators.sequencing import block_of, coarser, prior_min
 from routecast.operators.timetable import travel_key
 
 TIMELINE_COLUMNS = [
@@ -32,31 +33,71 @@ TIMELINE_COLUMNS = [
 ]
 
 
-def best_around_events(log: DataFrame, vers: DataFrame, block_size: int) -> DataFrame:
-    """``log`` with ``prev_best`` and ``best`` ranking structs (null: no live travel)."""
-    last = log.groupBy(*ROUTE).agg(F.max("seq").alias("__last_seq"))
-    spans = (
-        vers.join(last, ROUTE)
-        .select(
-            *ROUTE, F.col("start_seq").alias("__s"),
-            F.coalesce(F.col("end_seq"), F.col("__last_seq") + 1).alias("__e"),
-            travel_key().alias("__key"),
-        )
-        .withColumn("__sb", block_of("__s", block_size))
-        .withColumn("__eb", block_of("__e", block_size))
+# Blocks per node of each size that covers long spans: 1, 64 and 4096.
+NODE_FANOUT = 64
+NODE_LEVELS = 3
+
+
+def _nodes(level: int, first: Column, last: Column) -> Column:
+    """Nodes ``first`` to ``last`` of a level; none if the range is empty or null."""
+    none = F.array().cast("array<struct<level: int, node: bigint>>")
+    numbers = F.transform(F.sequence(first, last), lambda n: F.struct(
+        F.lit(level).alias("level"), n.cast("bigint").alias("node")))
+    return F.when(first <= last, numbers).otherwise(none)
+
+
+def covering_nodes(first: Column, last: Column, fanout: int = NODE_FANOUT,
+                   levels: int = NODE_LEVELS) -> Column:
+    """Disjoint nodes that together hold exactly the blocks ``first`` to ``last``."""
+    parts = []
+    for level in range(levels - 1):
+        up_first = F.ceil(first / F.lit(fanout))
+        up_last = F.floor((last + 1) / F.lit(fanout)) - 1
+        whole = up_first <= up_last
+        parts.append(F.when(whole, F.concat(_nodes(level, first, up_first * fanout - 1),
+                                            _nodes(level, (up_last + 1) * fanout, last)))
+                     .otherwise(_nodes(level, first, last)))
+        first, last = F.when(whole, up_first), F.when(whole, up_last)
+    return F.concat(*parts, _nodes(levels - 1, first, last))
+
+
+def _best_across_blocks(blocks: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per (route, block), the best version that is live during the whole block and started before it."""
+    opened = spans.where(F.col("__e").isNull()).groupBy(*ROUTE, F.col("__sb").alias("block")).agg(
+        F.min("__key").alias("__open"))
+    carried = prior_min(
+        blocks.join(opened, [*ROUTE, "block"], "left").withColumn("__wide", coarser("block")),
+        ROUTE, "block", "__wide", "__open", "__open_before", depth=0)
+    nodes = (
+        spans.where(F.col("__eb") - F.col("__sb") >= 2)
+        .select(*ROUTE, F.explode(covering_nodes(F.col("__sb") + 1, F.col("__eb") - 1)).alias("n"), "__key")
+        .groupBy(*ROUTE, F.col("n.level").alias("level"), F.col("n.node").alias("node"))
+        .agg(F.min("__key").alias("__key"))
     )
+    holders = F.array(*[F.struct(F.lit(level).alias("level"),
+                                 F.floor(F.col("block") / F.lit(NODE_FANOUT ** level)).alias("node"))
+                        for level in range(NODE_LEVELS)])
+    closed = (
+        blocks.select(*ROUTE, "block", F.explode(holders).alias("n"))
+        .select(*ROUTE, "block", "n.level", "n.node")
+        .join(nodes, [*ROUTE, "level", "node"])
+        .groupBy(*ROUTE, "block").agg(F.min("__key").alias("__closed"))
+    )
+    return carried.join(closed, [*ROUTE, "block"], "left").select(
+        *ROUTE, "block", F.least("__open_before", "__closed").alias("__inner_min"))
+
 
+def best_around_events(log: DataFrame, vers: DataFrame, block_size: int) -> DataFrame:
+    """``log`` with ``prev_best`` and ``best`` ranking structs (null: no live travel)."""
+    spans = vers.select(
+        *ROUTE, F.col("start_seq").alias("__s"), F.col("end_seq").alias("__e"),
+        travel_key().alias("__key"), block_of("start_seq", block_size).alias("__sb"),
+        block_of("end_seq", block_size).alias("__eb"))
+    inner = _best_across_blocks(log.select(*ROUTE, "block").distinct(), spans)
     edges = spans.select(
-        *ROUTE, F.explode(F.array_distinct(F.array("__sb", "__eb"))).alias("block"),
+        *ROUTE, F.explode(F.array_compact(F.array_distinct(F.array("__sb", "__eb")))).alias("block"),
         "__s", "__e", "__key",
     )
-    inner = (
-        spans.where(F.col("__eb") - F.col("__sb") >= 2)
-        .select(*ROUTE, F.explode(F.sequence(F.col("__sb") + 1, F.col("__eb") - 1)).alias("block"),
-                "__key")
-        .groupBy(*ROUTE, "block")
-        .agg(F.min("__key").alias("__inner_min"))
-    )
 
     ev = log.alias("ev")
     ed = edges.alias("ed")
@@ -65,11 +106,11 @@ def best_around_events(log: DataFrame, vers: DataFrame, block_size: int) -> Data
         & (F.col("ev.arrival_location") == F.col("ed.arrival_location"))
         & (F.col("ev.block") == F.col("ed.block"))
         & (F.col("ed.__s") <= F.col("ev.seq"))
-        & (F.col("ev.seq") <= F.col("ed.__e"))
+        & (F.col("ed.__e").isNull() | (F.col("ev.seq") <= F.col("ed.__e")))
     )
-    x = F.col("ev.seq")
-    after = F.when((F.col("ed.__s") <= x) & (x < F.col("ed.__e")), F.col("ed.__key"))
-    before = F.when((F.col("ed.__s") < x) & (x <= F.col("ed.__e")), F.col("ed.__key"))
+    x, open_ended = F.col("ev.seq"), F.col("ed.__e").isNull()
+    after = F.when((F.col("ed.__s") <= x) & (open_ended | (x < F.col("ed.__e"))), F.col("ed.__key"))
+    before = F.when((F.col("ed.__s") < x) & (open_ended | (x <= F.col("ed.__e"))), F.col("ed.__key"))
     keep = [c for c in log.columns if c not in (*ROUTE, "block", "seq")]
     stabbed = (
         ev.join(ed, cond, "left")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.operators.event_log import ROUTE
-from routecast.operators.sequencing import next_in_group
+from routecast.operators.sequencing import coarser, next_in_group
 from routecast.sources.feeds import DEPARTURE_FEED, PLANE_FEED, TRAIN_FEED, decode_sql
 
 VERSION_COLUMNS = [
@@ -51,9 +51,10 @@ def versions(log: DataFrame) -> DataFrame:
     used by the interval joins.
     """
     travel_events = log.where(F.col("travel_id").isNotNull())
+    # One travel has few records, so wide blocks and a single carry level are enough.
     chained = next_in_group(
-        travel_events, [*ROUTE, "travel_id"], "seq", "block", "end_seq",
-        carry=["kind", "feed", "partition", "offset", "event_ts"],
+        travel_events.withColumn("__wide", coarser("block")), [*ROUTE, "travel_id"], "seq", "__wide",
+        "end_seq", carry=["kind", "feed", "partition", "offset", "event_ts"], depth=0,
     )
     return chained.where(F.col("kind") == "update").select(
         "feed", *ROUTE, "travel_id", "travel_type",
@@ -67,21 +68,22 @@ def versions(log: DataFrame) -> DataFrame:
     )
 
 
-def live_at_end(vers: DataFrame) -> DataFrame:
-    """Versions not ended by anything: the live timetable at the end of the records."""
-    return vers.where(F.col("end_seq").isNull()).select(*LIVE_COLUMNS)
+def live_travels(events: DataFrame, instant: Column | None = None) -> DataFrame:
+    """The live timetable after ``events``, or as it stood at ``instant``.
 
-
-def live_as_of(vers: DataFrame, instant: Column) -> DataFrame:
-    """The timetable as it stood at ``instant``: records after it are ignored.
-
-    Positions follow event_ts first, so the records up to ``instant`` are a
-    prefix of every route's order and the versions need no recomputation.
+    A travel is live when its last record is an update. One aggregate per
+    (route, travel) finds that record, so the events need no numbering.
     """
-    return vers.where(
-        (F.col("event_ts") <= instant)
-        & (F.col("end_event_ts").isNull() | (F.col("end_event_ts") > instant))
-    ).select(*LIVE_COLUMNS)
+    travels = events.where(F.col("travel_id").isNotNull())
+    if instant is not None:
+        travels = travels.where(F.col("event_ts") <= instant)
+    order = [c for c in ("phase", "event_ts", "feed_rank", "partition", "offset") if c in events.columns]
+    details = ["kind", "travel_type", F.col("record_id").alias("update_id"), "departure_time",
+               "arrival_time", "event_ts", "partition", "offset"]
+    last = travels.groupBy(*ROUTE, "travel_id").agg(
+        F.max_by(F.struct(*details), F.struct(*order)).alias("last"))
+    return last.where(F.col("last.kind") == "update").select(
+        *ROUTE, "travel_id", *[F.col(f"last.{c}").alias(c) for c in LIVE_COLUMNS[3:]])
 
 
 def best_per_route(live: DataFrame) -> DataFrame:

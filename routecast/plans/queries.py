@@ -19,7 +19,7 @@ from routecast.operators.alerts import ALERT_COLUMNS
 from routecast.operators.event_log import ROUTE
 from routecast.operators.timeline import timeline_view
 from routecast.operators.timetable import (
-    LIVE_COLUMNS, VERSION_COLUMNS, best_per_route, live_as_of,
+    LIVE_COLUMNS, VERSION_COLUMNS, best_per_route, live_travels,
 )
 from routecast.plans import jobs
 from routecast.plans.replay import Replay, route_filter
@@ -42,7 +42,7 @@ def _raws(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 def midpoint_instant(replay: Replay) -> dt.datetime:
     """The middle of the valid records' event_ts range: the default instant of as-of reports."""
-    row = replay.log.agg(F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")).first()
+    row = replay.unordered.agg(F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")).first()
     return row["lo"] + (row["hi"] - row["lo"]) / 2
 
 
@@ -150,20 +150,20 @@ def best_travel_per_route(spark: SparkSession, base: str) -> DataFrame:
 def timetable_as_of(spark: SparkSession, base: str, instant: dt.datetime | None = None) -> DataFrame:
     replay = _replay(spark, base, TIMETABLE_FEEDS)
     instant = instant or midpoint_instant(replay)
-    return live_as_of(replay.versions, F.lit(instant).cast("timestamp"))
+    return live_travels(replay.unordered, F.lit(instant).cast("timestamp"))
 
 
 def best_travel_as_of(spark: SparkSession, base: str, instant: dt.datetime | None = None) -> DataFrame:
     replay = _replay(spark, base, TIMETABLE_FEEDS)
     instant = instant or midpoint_instant(replay)
-    return best_per_route(live_as_of(replay.versions, F.lit(instant).cast("timestamp")))
+    return best_per_route(live_travels(replay.unordered, F.lit(instant).cast("timestamp")))
 
 
 def stale_live_travels(spark: SparkSession, base: str, instant: dt.datetime | None = None,
                        grace_seconds: int = 3600) -> DataFrame:
     replay = _replay(spark, base, TIMETABLE_FEEDS)
     instant = F.lit(instant or midpoint_instant(replay)).cast("timestamp")
-    live = live_as_of(replay.versions, instant)
+    live = live_travels(replay.unordered, instant)
     return reports.stale_live_travels(live, best_per_route(live), instant, grace_seconds).select(
         *LIVE_COLUMNS, "is_best")
 
@@ -210,8 +210,7 @@ def parked_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def active_assignments(spark: SparkSession, base: str) -> DataFrame:
-    replay = _replay(spark, base)
-    return replay.rules.active(replay.alerts_internal)
+    return _replay(spark, base).rules.active()
 
 
 def waiting_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -219,9 +218,7 @@ def waiting_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def request_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    replay = _replay(spark, base)
-    return reports.request_outcomes(replay.typed[fd.REQUEST_FEED], replay.alerts_internal,
-                                    replay.rules.active(replay.alerts_internal), replay.rules.waiting())
+    return reports.request_outcomes(_replay(spark, base).rules)
 
 
 def request_wait_times(spark: SparkSession, base: str) -> DataFrame:
@@ -233,23 +230,20 @@ def wait_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def update_fanout(spark: SparkSession, base: str) -> DataFrame:
-    replay = _replay(spark, base)
-    updates = replay.log.where(F.col("kind") == "update")
-    return reports.update_fanout(updates, replay.alerts_internal)
+    return reports.update_fanout(_replay(spark, base).rules.per_event())
 
 
 def alert_counts_by_kind(spark: SparkSession, base: str) -> DataFrame:
-    return reports.alert_counts_by_kind(_replay(spark, base).alerts_internal)
+    return reports.alert_counts_by_kind(_replay(spark, base).rules.per_event())
 
 
 def departure_effects(spark: SparkSession, base: str) -> DataFrame:
     replay = _replay(spark, base)
-    return reports.departure_effects(replay.timeline, replay.versions, replay.alerts_internal)
+    return reports.departure_effects(replay.rules.per_event(), replay.versions)
 
 
 def route_load(spark: SparkSession, base: str) -> DataFrame:
-    replay = _replay(spark, base)
-    return reports.route_load(replay.log, replay.alerts)
+    return reports.route_load(_replay(spark, base).rules.per_event())
 
 
 def publish_alert_feed(spark: SparkSession, base: str) -> DataFrame:

@@ -18,7 +18,7 @@ from routecast.operators.event_log import (
     DEFAULT_BLOCK_SIZE, DEFAULT_BUCKET_SECONDS, ROUTE, order_events, unordered_events,
 )
 from routecast.operators.timeline import best_around_events
-from routecast.operators.timetable import best_per_route, live_at_end, versions
+from routecast.operators.timetable import best_per_route, live_travels, versions
 from routecast.session import materialize, prepare
 from routecast.sources import feeds as fd
 
@@ -74,11 +74,15 @@ class Replay:
         return self
 
     # -- ordering and timetable -----------------------------------------------------------
+    @cached_property
+    def unordered(self) -> DataFrame:
+        """The valid records as route events, without positions."""
+        return unordered_events(self.typed) if self.events is None else self.events
+
     @cached_property
     def log(self) -> DataFrame:
-        events = unordered_events(self.typed) if self.events is None else self.events
         # Numbering reads the events twice (slice counts, then rows), so decode them once.
-        return materialize(order_events(materialize(events), self.bucket_seconds, self.block_size))
+        return materialize(order_events(materialize(self.unordered), self.bucket_seconds, self.block_size))
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -86,7 +90,7 @@ class Replay:
 
     @cached_property
     def live(self) -> DataFrame:
-        return live_at_end(self.versions)
+        return live_travels(self.unordered)
 
     @cached_property
     def best(self) -> DataFrame:

@@ -4,7 +4,8 @@ Each micro-batch of valid records (landed copies dropped by record identity)
 is merged into a stored state table by ``routecast.plans.maintenance``: only
 the route buckets the batch touches are rewritten, and the stored state is
 applied before the batch, so a record that lands late is applied when read.
-The stream checkpoint plus the stored table are the state a restart resumes.
+The stream checkpoint plus the stored table are the state a restart resumes; a
+micro-batch replayed after a crash is recognised by its number and adds nothing.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def start_state_table_job(spark: SparkSession, folders: dict[str, str], table: s
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_slice(batch.sparkSession, table, _split(batch, feeds), with_requests=with_requests,
-                    skip_applied=False)
+                    batch=(checkpoint, batch_id))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
