@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from routecast.operators.timeline import timeline_view
+from routecast.operators.timeline import covering_nodes, timeline_view
 from routecast.plans.replay import Replay
 from tests import model
 
@@ -43,3 +44,13 @@ def test_timetable_relations(spark, data_dir, folder):
     got_best = {(r["departure_location"], r["arrival_location"]): r["travel_id"]
                 for r in replay.best.collect()}
     assert got_best == best
+
+
+def test_covering_nodes_hold_each_block_once(spark):
+    fanout = 3
+    ranges = spark.createDataFrame([(a, b) for a in range(30) for b in range(a, 60)], "a bigint, b bigint")
+    covered = ranges.select("a", "b", covering_nodes(F.col("a"), F.col("b"), fanout, levels=3).alias("nodes"))
+    for row in covered.collect():
+        blocks = sorted(block for n in row["nodes"]
+                        for block in range(n["node"] * fanout ** n["level"], (n["node"] + 1) * fanout ** n["level"]))
+        assert blocks == list(range(row["a"], row["b"] + 1))
