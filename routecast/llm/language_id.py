@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routecast.llm.piece_codec import slices
-from routecast.llm.staging import without
+from routecast.llm.staging import ROW, stage, with_row_keys, without_rows
 
 DIMENSIONS = 1024
 LETTERS = 40  # 0 stands for everything between words; a to z have their own places, other letters share the rest
 UNDETERMINED = "und"
+LABELLED_TEXTS = 20  # so many labelled texts of a size tell how clean texts of that size score
 
 
 class Space:
@@ -110,8 +111,10 @@ def learn_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str =
 def identify_languages(
     docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """doc_id, lang_pred and score (cosine with the language's profile, 0 to 1) of every document.
+    """doc_id, lang_pred, score (cosine with the language's profile, 0 to 1) and breadth of every document.
 
+    ``breadth`` is the number of trigrams that the text amounts to if all were equally frequent. It
+    says how much a score tells: a word repeated a thousand times has the breadth of that word.
     Texts that are null or have no letter are ``und`` with score 0, as is every text if there are no
     profiles. Only the text is looked at.
     """
@@ -121,7 +124,7 @@ def identify_languages(
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for small in slices(batch, 1):
-                langs, scores = [], []
+                langs, scores, breadths = [], [], []
                 for text in small.column(1).to_pylist():
                     trigrams, counts = space().trigrams(text)
                     lang, score = UNDETERMINED, 0.0
@@ -132,17 +135,41 @@ def identify_languages(
                         lang, score = names[best], float(np.clip(cosines[best], 0, 1))
                     langs.append(lang)
                     scores.append(score)
+                    breadths.append(float(counts.sum()) ** 2 / max(1.0, float((counts.astype(float) ** 2).sum())))
                 yield pa.RecordBatch.from_arrays(
-                    [small.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                    ["doc_id", "lang_pred", "score"])
+                    [small.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(breadths, pa.float64())],
+                    ["doc_id", "lang_pred", "score", "breadth"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double")
+        predict, "doc_id long, lang_pred string, score double, breadth double")
+
+
+def lowest_scores(labelled: DataFrame) -> list[float]:
+    """The score that a text of a known language reaches at least, by the binary logarithm of its breadth.
+
+    ``labelled`` has the score and breadth of texts in known languages. The limit is half of what 99
+    in 100 of them reach, less the noise of the vectors. A size with few labelled texts has the limit
+    of the next smaller one, as scores grow with breadth; below the first limit there is none.
+    """
+    sizes = labelled.filter("breadth >= 1").groupBy(F.floor(F.log2("breadth")).cast("int").alias("size")).agg(
+        F.percentile_approx("score", 0.01).alias("low"), F.count(F.lit(1)).alias("texts"))
+    found = {r["size"]: r["low"] / 2 - DIMENSIONS**-0.5 for r in sizes.collect() if r["texts"] >= LABELLED_TEXTS}
+    limits = [0.0]
+    for size in range(LETTERS.bit_length() * 3):
+        limits.append(max(0.0, found.get(size, limits[-1])))
+    return limits[1:]
 
 
 def in_known_languages(
-    docs: DataFrame, profiles: dict[str, np.ndarray], min_score: float = 0.05, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
-    """``docs`` without texts that have no letters or resemble no language of ``profiles``."""
-    found = identify_languages(docs, profiles, id_col, text_col)
-    return without(docs, found.filter((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)), id_col, "languages")
+    """``docs`` without texts that have no letters or resemble no language of ``profiles``.
+
+    How much a text has to resemble one follows from the rows of ``docs`` that have a language.
+    """
+    keyed = with_row_keys(docs, "texts")
+    found = stage(identify_languages(keyed, profiles, ROW, text_col).withColumnRenamed("doc_id", ROW), "languages")
+    limits = lowest_scores(found.join(keyed.filter(F.col(lang_col).isNotNull()).select(ROW), ROW, "left_semi"))
+    size = F.floor(F.log2(F.greatest("breadth", F.lit(1.0)))).cast("int")
+    limit = F.element_at(F.array(*map(F.lit, limits)), size + 1)
+    return without_rows(keyed, found.filter((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < limit)), "other_languages")

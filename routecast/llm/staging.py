@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from routecast.session import new_run_folder
 
+ROW = "_row_key"
+
 
 def new_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under ``spark.checkpoint.dir``, deleted when the session's JVM ends."""
@@ -37,6 +39,24 @@ def without(docs: DataFrame, dropped: DataFrame, id_col: str, job: str) -> DataF
     return docs.join(ids, id_col, "left_anti").select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame, job: str) -> DataFrame:
+    """A staged copy of ``docs`` with a distinct number per row in the column ``ROW``.
+
+    Tells rows apart whose ids are null or repeated. The numbers are written with the rows, so that
+    every later read finds the same ones.
+    """
+    return stage(docs.withColumn(ROW, F.monotonically_increasing_id()), job)
+
+
+def without_rows(keyed: DataFrame, dropped: DataFrame, job: str) -> DataFrame:
+    """The rows of ``with_row_keys`` whose key is not in ``dropped``, without the keys.
+
+    The keys are written first: Spark then knows their size and moves the texts only if the keys are
+    too many to broadcast.
+    """
+    return keyed.join(stage(dropped.select(ROW), job), ROW, "left_anti").drop(ROW)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
