@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from routecast.llm.components import connected_components
 from routecast.llm.piece_codec import slices
-from routecast.llm.staging import stage, without
+from routecast.llm.staging import ROW, stage, with_row_keys, without_rows
 from routecast.llm.words import mix, words
 
 BLOCK = 3000
@@ -59,7 +59,7 @@ def gram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """doc_id, a digest of the n-gram set and the band hashes; texts without words are left out."""
+    """Row key, doc_id, a digest of the n-gram set and the band hashes; texts without words are left out."""
     rng = np.random.default_rng(23)
     factors = rng.integers(0, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -82,11 +82,12 @@ def _signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
                 flat = pa.array(np.stack(hashes, axis=1).view(np.int64).ravel())
                 yield pa.RecordBatch.from_arrays([
                     small.column(0).take(pa.array(full)),
+                    small.column(2).take(pa.array(full)),
                     pa.array([digest[16 * i : 16 * i + 16] for i in range(len(full))], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * bands), flat),
-                ], ["doc_id", "digest", "bands"])
+                ], [ROW, "doc_id", "digest", "bands"])
 
-    return docs.mapInArrow(sign, "doc_id long, digest binary, bands array<long>")
+    return docs.select(ROW, "text", "doc_id").mapInArrow(sign, f"{ROW} long, doc_id long, digest binary, bands array<long>")
 
 
 def verified_links(sets: list[np.ndarray], threshold: float) -> Iterator[tuple[int, np.ndarray]]:
@@ -142,24 +143,20 @@ def _verify(threshold: float):
     return verify
 
 
-def similar_documents(
-    docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col: str = "doc_id", text_col: str = "text",
-    recall: float = 0.9999, block: int = BLOCK,
-) -> DataFrame:
-    """Every document with its group of similar texts.
+def _grouped(docs: DataFrame, threshold: float, size: int, recall: float, block: int) -> DataFrame:
+    """The columns of ``similar_documents``, the row's key, and ``kept``: whether the row stands for its group.
 
-    doc_id, class_id (smallest id with the same set of ``size``-word n-grams), n_links (other
-    documents with similarity of at least ``threshold``) and group_id (smallest id reachable over
-    such links). Documents without words link with nothing.
+    ``docs`` has row keys, doc_id and text. Classes go by the row key of their first document.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     bands, rows = choose_bands(threshold, recall)
     signed = stage(_signatures(docs, size, bands, rows), "signatures")
+    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(ROW).alias("row"))
     classes = stage(
-        signed.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies")), "classes")
+        signed.groupBy("digest").agg(F.min(by_id).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .select("digest", F.col("first.row").alias("class_id"), "first", "copies"), "classes")
 
-    in_bands = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("class_id"), F.explode("bands").alias("band"))
+    in_bands = signed.join(classes.select(F.col("class_id").alias(ROW)), ROW, "left_semi").select(
+        F.col(ROW).alias("class_id"), F.explode("bands").alias("band"))
     lowest = in_bands.groupBy("band").agg(F.min("class_id").alias("a"), F.max("class_id").alias("high")).filter("a < high")
     clusters = connected_components(in_bands.join(lowest, "band").select("a", F.col("class_id").alias("b")).distinct())
     members = clusters.select(F.col("node").alias("class_id"), F.col("component").alias("cluster")).join(classes, "class_id")
@@ -174,7 +171,7 @@ def similar_documents(
                 sets = [grams[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays([*small.columns[1:], pa.array(sets, pa.binary())], [*small.schema.names[1:], "grams"])
 
-    sets = docs.join(members, docs["doc_id"] == members["class_id"]).select(
+    sets = docs.join(members, docs[ROW] == members["class_id"]).select(
         "text", "cluster", "class_id", "copies", "blocks", "block"
     ).mapInArrow(to_grams, "cluster long, class_id long, copies long, blocks int, block int, grams binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -184,20 +181,41 @@ def similar_documents(
         .select("cluster", "low", "high", "class_id", "copies", "block", "grams")
         .groupBy("cluster", "low", "high").applyInPandas(_verify(threshold), "class_id long, links long, lowest long"),
         "links")
-    groups = connected_components(found.select(F.col("class_id").alias("a"), F.col("lowest").alias("b")))
+    groups = stage(
+        connected_components(found.select(F.col("class_id").alias("a"), F.col("lowest").alias("b")))
+        .withColumnRenamed("node", "class_id").join(classes.select("class_id", "first"), "class_id"), "groups")
+    heads = groups.groupBy("component").agg(F.min("first").alias("head"))
+    groups = groups.join(heads, "component").select("class_id", "head")
     links = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     of_class = (
-        classes.join(links, "class_id", "left").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-        .select("digest", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                F.coalesce("component", "class_id").alias("group_id"))
+        classes.join(links, "class_id", "left").join(groups, "class_id", "left")
+        .select("digest", F.col("first.doc_id").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+                F.coalesce("head", "first").alias("head"))
     )
-    placed = signed.select("doc_id", "digest").join(of_class, "digest").drop("digest")
-    return docs.select("doc_id").join(placed, "doc_id", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("group_id", "doc_id").alias("group_id"))
+    placed = signed.select(ROW, "digest").join(of_class, "digest").drop("digest")
+    return docs.select(ROW, "doc_id").join(placed, ROW, "left").select(
+        ROW, "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("head.doc_id", "doc_id").alias("group_id"),
+        F.coalesce(F.col("head.row") == F.col(ROW), F.lit(True)).alias("kept"))
+
+
+def similar_documents(
+    docs: DataFrame, threshold: float = 0.8, size: int = 5, id_col: str = "doc_id", text_col: str = "text",
+    recall: float = 0.9999, block: int = BLOCK,
+) -> DataFrame:
+    """Every row of ``docs`` with its group of similar texts.
+
+    doc_id, class_id (smallest id with the same set of ``size``-word n-grams), n_links (other
+    rows with similarity of at least ``threshold``) and group_id (smallest id reachable over
+    such links). Documents without words link with nothing. Ids may be null or repeated; class_id and
+    group_id are null where no row of the class or group has an id.
+    """
+    keyed = with_row_keys(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), "texts")
+    return _grouped(keyed, threshold, size, recall, block).drop(ROW, "kept")
 
 
 def without_similar(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group of similar texts."""
-    similar = similar_documents(docs, threshold, id_col=id_col, text_col=text_col)
-    return without(docs, similar.filter("doc_id != group_id"), id_col, "similar_texts")
+    """``docs`` with one row, the first one of the smallest id, of each group of similar texts."""
+    keyed = with_row_keys(docs, "texts")
+    texts = keyed.select(ROW, F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return without_rows(keyed, _grouped(texts, threshold, 5, 0.9999, BLOCK).filter("not kept"), "similar_texts")

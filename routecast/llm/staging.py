@@ -29,16 +29,6 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without(docs: DataFrame, dropped: DataFrame, id_col: str, job: str) -> DataFrame:
-    """``docs`` without the documents whose ``doc_id`` is in ``dropped``, all columns unchanged.
-
-    The ids are written first: Spark then knows their size and moves the texts only if the ids are
-    too many to broadcast.
-    """
-    ids = stage(dropped.select(F.col("doc_id").alias(id_col)), job)
-    return docs.join(ids, id_col, "left_anti").select(docs.columns)
-
-
 def with_row_keys(docs: DataFrame, job: str) -> DataFrame:
     """A staged copy of ``docs`` with a distinct number per row in the column ``ROW``.
 
