@@ -17,7 +17,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routecast.llm.staging import stage
+from routecast.llm.staging import ROW, stage, with_row_keys
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -75,30 +75,30 @@ def _luhn(digits: Column) -> Column:
 def _matches(docs: DataFrame, kind: str, pattern: str, needs: str, strict: bool) -> DataFrame:
     """Every match of one pattern, with the length of the text since the match before and some context."""
     parts = docs.filter(F.col("text").rlike(needs)).select(
-        "doc_id", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("matches"),
+        ROW, F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("matches"),
         F.split("text", pattern, -1).alias("parts"),
     ).filter(F.size("matches") > 0)
-    rows = parts.select("doc_id", F.posexplode(F.arrays_zip(
+    rows = parts.select(ROW, F.posexplode(F.arrays_zip(
         F.col("matches").alias("match"), F.col("parts").alias("left"),
         F.slice("parts", F.lit(2), F.size("parts")).alias("right"))).alias("i", "m"))
     return rows.filter("m.match is not null").select(
-        "doc_id", F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), "i",
+        ROW, F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), "i",
         F.length("m.left").alias("gap"), F.col("m.match").alias("match"),
         F.expr("right(m.left, 24)").alias("left"), F.expr("left(m.right, 12)").alias("right"),
     )
 
 
-def propose_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Candidate spans with the labelers' votes (1 for, 0 against, -1 none) and the span's shape.
+def propose_spans(keyed: DataFrame, text_col: str = "text") -> DataFrame:
+    """Candidate spans of texts with row keys, with the labelers' votes (1 for, 0 against, -1 none) and the span's shape.
 
     Start and end count code points, the end is exclusive. Null texts have no spans.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("text is not null")
+    docs = keyed.select(ROW, F.col(text_col).alias("text")).filter("text is not null")
     rows = None
     for pattern in PATTERNS:
         found = _matches(docs, *pattern)
         rows = found if rows is None else rows.unionByName(found)
-    order = Window.partitionBy("doc_id", "kind", "strict").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy(ROW, "kind", "strict").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     digits = F.regexp_replace("match", "[^0-9]", "")
     n_digits, kind = F.length(digits), F.col("kind")
     valid = (
@@ -113,7 +113,7 @@ def propose_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         speaks_for = speaks_for | ((kind == name) & near.rlike(_any_word(words)))
     vote = lambda c: F.when(c, 1).otherwise(0)
     return rows.withColumn("end", F.sum(F.col("gap") + F.length("match")).over(order)).select(
-        "doc_id", "kind", (F.col("end") - F.length("match")).alias("start"), "end",
+        ROW, "kind", (F.col("end") - F.length("match")).alias("start"), "end",
         (F.col("strict") & valid).alias("base"),
         F.when(F.col("strict"), vote(valid)).otherwise(-1).alias("by_pattern"),
         F.when(kind == "email", vote(F.lower(F.regexp_extract("match", r"([A-Za-z0-9]+)$", 1)).isin(MAIL_ENDINGS)))
@@ -182,50 +182,60 @@ def train_classifier(counts: dict[tuple, int]) -> dict[tuple, float]:
     return scores
 
 
-def find_personal_data(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5
-) -> DataFrame:
-    """Spans of personal data: doc_id, kind, start, end, base, score.
-
-    ``base`` spans pass all checks of their pattern. The others score at least ``threshold`` and
-    overlap no base span.
-    """
-    spans = stage(propose_spans(docs, id_col, text_col), "spans")
+def _spans(keyed: DataFrame, text_col: str, threshold: float = 0.5) -> DataFrame:
+    """The columns of ``find_personal_data`` for texts with row keys, with the key for the id."""
+    spans = stage(propose_spans(keyed, text_col), "spans")
     features = ["kind", *VOTES, *SHAPE]
     # At most 4 kinds x 27 votes x 28 shapes, whatever the corpus.
     counts = {tuple(r[f] for f in features): r["count"] for r in spans.groupBy(features).count().collect()}
-    scores = docs.sparkSession.createDataFrame(
+    scores = keyed.sparkSession.createDataFrame(
         [(*k, float(s)) for k, s in train_classifier(counts).items()],
         "kind string, " + ", ".join(f"{f} int" for f in VOTES + SHAPE) + ", score double")
-    by_start = Window.partitionBy("doc_id").orderBy("start", F.desc("base"), F.desc("end"), "kind")
+    by_start = Window.partitionBy(ROW).orderBy("start", F.desc("base"), F.desc("end"), "kind")
     base_end = F.max(F.when(F.col("base"), F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     next_base = F.min(F.when(F.col("base"), F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
     return (
         spans.join(F.broadcast(scores), features)
         .filter(F.col("base") | ((F.col("by_pattern") != 0) & (F.col("score") >= threshold)))
-        .dropDuplicates(["doc_id", "kind", "start", "end"])
+        .dropDuplicates([ROW, "kind", "start", "end"])
         .withColumn("free", (F.coalesce(base_end, F.lit(0)) <= F.col("start")) & (F.coalesce(next_base, F.col("end")) >= F.col("end")))
-        .filter("base or free").select("doc_id", "kind", "start", "end", "base", "score")
+        .filter("base or free").select(ROW, "kind", "start", "end", "base", "score")
     )
 
 
-def spans_by_document(spans: DataFrame) -> DataFrame:
-    """doc_id and ``spans``: its spans by start, then kind as listed in ``KINDS``."""
+def find_personal_data(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5
+) -> DataFrame:
+    """Spans of personal data: doc_id, kind, start, end, base, score.
+
+    ``base`` spans pass all checks of their pattern. The others score at least ``threshold`` and
+    overlap no base span. Rows with a null or repeated id have their own spans.
+    """
+    keyed = with_row_keys(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), "texts")
+    return _spans(keyed, "text", threshold).join(keyed.select(ROW, "doc_id"), ROW).select(
+        "doc_id", "kind", "start", "end", "base", "score")
+
+
+def spans_by_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id and ``spans`` of every row: its spans by start, then kind as listed in ``KINDS``; null if it has none."""
+    keyed = with_row_keys(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "texts")
     kind_no = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    return spans.groupBy("doc_id").agg(
+    found = _spans(keyed, "text").groupBy(ROW).agg(
         F.sort_array(F.collect_list(F.struct("start", kind_no.alias("kind_no"), "end", "kind", "base"))).alias("spans"))
+    return keyed.select(ROW, "doc_id").join(found, ROW, "left").drop(ROW)
 
 
-def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in angle brackets, like ``<email>``.
 
     Where spans overlap, the text they cover is removed once. All other columns stay as they are.
     """
-    before = Window.partitionBy("doc_id").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = with_row_keys(docs, "texts")
+    before = Window.partitionBy(ROW).orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
-        find_personal_data(docs, id_col, text_col)
+        _spans(keyed, text_col)
         .withColumn("done", F.coalesce(F.max("end").over(before), F.lit(0)))
-        .filter("end > done").groupBy(F.col("doc_id").alias("_cut_id"))
+        .filter("end > done").groupBy(ROW)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "done", "kind"))).alias("_cuts"))
     )
     text = F.col(text_col)
@@ -233,6 +243,6 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         F.substr(text, c["done"].cast("int") + 1, F.greatest(c["start"] - c["done"], F.lit(0)).cast("int")),
         F.lit("<"), c["kind"], F.lit(">")))
     rest = F.substr(text, F.element_at("_cuts", -1)["end"].cast("int") + 1)
-    return docs.join(cuts, F.col(id_col) == F.col("_cut_id"), "left").withColumn(
+    return keyed.join(cuts, ROW, "left").withColumn(
         text_col, F.when(F.col("_cuts").isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
     ).select(docs.columns)

@@ -70,12 +70,12 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, and all spans."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    found = personal_data.spans_by_document(personal_data.find_personal_data(docs))
+    found = personal_data.spans_by_document(docs)
     base = F.filter("spans", lambda s: s["base"])
     joined = lambda spans: F.coalesce(F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","), F.lit(""))
     count = lambda kind: F.coalesce(F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))), F.lit(0)).cast("long")
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    return found.select(
         "doc_id",
         *[F.when(F.col("spans").isNull(), F.lit(0)).otherwise(count(k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
         F.sha2(joined(base), 256).alias("base_sha256"),
