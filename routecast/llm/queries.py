@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.llm import exact_dedup, language_id, near_vectors, packing, personal_data, piece_codec, repeated_passages, sharding, similar_texts
+from routecast.llm import (
+    exact_dedup, filter_audit, language_id, near_vectors, packing, personal_data, piece_codec, repeated_passages, sharding,
+    similar_texts, top_products, vector_codes,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -98,3 +101,21 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Embeddings whose cosine is 0.9 or more, in groups."""
     return near_vectors.near_vectors(_table(spark, sf_dir, "embeddings"), threshold=0.9)
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with the error of its code and of all vectors with its label."""
+    codes, books = vector_codes.compress_vectors(_table(spark, sf_dir, "embeddings"), parts=4, entries=256, rounds=4, scale=1024)
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, codes["label"].eqNullSafe(by_label["of"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256() if books else None).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove at each place of every order, by language."""
+    return filter_audit.audit_filters(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner products for every fiftieth embedding."""
+    return top_products.top_products(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
