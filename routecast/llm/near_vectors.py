@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from routecast.llm.components import connected_components
 from routecast.llm.small_world import SmallWorld
-from routecast.llm.staging import stage
+from routecast.llm.staging import ROW, stage, with_row_keys
 
 SHARD_ROWS = 40_000
 SHARDS = 8
@@ -24,7 +24,7 @@ AUDITED = 400
 
 
 def unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """vec_id, dims and ``unit``, the vector as an array of double with length 1.
+    """Row key, vec_id, dims and ``unit``, the vector as an array of double with length 1.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, are left out.
     """
@@ -34,11 +34,11 @@ def unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     length = lambda a: F.sqrt(F.aggregate(a, F.lit(0.0), lambda s, x: s + x * x))
     return (
         vectors.filter(F.col(vector_col).isNotNull() & (F.size(vector_col) > 0) & finite)
-        .select(F.col(id_col).cast("long").alias("vec_id"), v.alias("v"))
+        .select(ROW, F.col(id_col).cast("long").alias("vec_id"), v.alias("v"))
         .withColumn("largest", largest).filter("largest > 0")
         .withColumn("v", F.transform("v", lambda x: x / F.col("largest")))  # keeps squares in range
         .withColumn("length", length(F.col("v")))
-        .select("vec_id", F.size("v").alias("dims"), F.transform("v", lambda x: x / F.col("length")).alias("unit"))
+        .select(ROW, "vec_id", F.size("v").alias("dims"), F.transform("v", lambda x: x / F.col("length")).alias("unit"))
     )
 
 
@@ -98,18 +98,20 @@ def near_vectors(
 
     Two vectors of equal length are linked if a search found them and their cosine is at least
     ``threshold``. Equal vectors are searched for once. ``kept`` marks the smallest id of each
-    component. Vectors without a direction (see ``unit_vectors``) link with nothing.
+    component. Vectors without a direction (see ``unit_vectors``) link with nothing. Rows with equal ids
+    count one by one. ``component_id`` is null, and all rows are kept, where no row of a component has an id.
     """
-    units = unit_vectors(vectors, id_col, vector_col).withColumn("key", F.xxhash64("unit"))
+    rows = with_row_keys(vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector")), "vectors")
+    units = unit_vectors(rows, "vec_id", "vector").withColumn("key", F.xxhash64("unit"))
     units = stage(units, "unit_vectors")
     classes = stage(
-        units.groupBy("dims", "key", "unit").agg(F.min("vec_id").alias("class_id"), F.count(F.lit(1)).alias("copies")),
+        units.groupBy("dims", "key", "unit").agg(F.min(ROW).alias("class_id"), F.min("vec_id").alias("least_id"), F.count(F.lit(1)).alias("copies")),
         "vector_classes")
     total = classes.count()
     shards = max(SHARDS, -(-total // SHARD_ROWS))
     parts = max(3, -(-total // SHARD_ROWS))
     graphs = stage(
-        classes.drop("key").withColumn("shard", F.pmod(F.xxhash64("class_id"), F.lit(shards)).cast("int"))
+        classes.drop("key", "least_id").withColumn("shard", F.pmod(F.xxhash64("class_id"), F.lit(shards)).cast("int"))
         .groupBy("dims", "shard").applyInPandas(_build, "dims int, shard int, graph binary"), "graphs")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     queries = classes.select(
@@ -119,15 +121,19 @@ def near_vectors(
     found = stage(
         queries.groupBy(key).cogroup(graphs.withColumn("part", each(parts)).groupBy(key))
         .applyInPandas(_search(threshold, recall), "class_id long, links long, lowest long"), "vector_links")
-    groups = connected_components(found.select(F.col("class_id").alias("a"), F.col("lowest").alias("b")))
+    groups = stage(
+        connected_components(found.select(F.col("class_id").alias("a"), F.col("lowest").alias("b")))
+        .withColumnRenamed("node", "class_id").join(classes.select("class_id", "least_id"), "class_id"), "components")
+    heads = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    groups = groups.join(heads, "component").select("class_id", "component_id")
     links = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     of_class = (
-        classes.join(links, "class_id", "left").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
+        classes.join(links, "class_id", "left").join(groups, "class_id", "left")
         .select("key", "unit", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                F.coalesce("component", "class_id").alias("component_id"))
+                F.coalesce("component_id", "least_id").alias("component_id"))
     )
-    linked = units.join(of_class, ["key", "unit"]).select("vec_id", "n_links", "component_id")
+    linked = units.join(of_class, ["key", "unit"]).select(ROW, "n_links", "component_id")
     component = F.coalesce("component_id", "vec_id")
-    return vectors.select(F.col(id_col).cast("long").alias("vec_id")).join(linked, "vec_id", "left").select(
+    return rows.select(ROW, "vec_id").join(linked, ROW, "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        (component == F.col("vec_id")).alias("kept"))
+        component.eqNullSafe(F.col("vec_id")).alias("kept"))

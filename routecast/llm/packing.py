@@ -234,15 +234,23 @@ def pack_documents(
     """Where every token of every document goes: one row per piece.
 
     Returns doc_id, piece, start, length, ids, sequence_id, offset. Null texts count as empty and
-    give the end id alone. An empty table gives an empty result.
+    give the end id alone. Rows with null or repeated ids are packed one by one. An empty table gives an
+    empty result.
     """
     pieces = stage(tokenized_pieces(docs, tokenizer, capacity, end_id, id_col, text_col), "pieces")
     spark = docs.sparkSession
+    # A full piece is a sequence by itself. Its number follows from its task and rank, above all others.
+    whole = pieces.filter(F.col("length") == capacity).select(
+        "doc_id", "piece", "start", "length", "ids",
+        ((F.col("part") + 1) * F.lit(1 << 40) + F.col("rank")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.filter(F.col("length") < capacity)
     by_part = pieces.groupBy("part", "length").count()
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = by_part.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    # Written first: Spark then knows its size and moves the token ids only if it is too large to broadcast.
+    firsts = stage(by_part.select(
+        "part", "length", "count", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")), "first_ranks")
     # One row per length: at most ``capacity`` rows, whatever the corpus.
-    histogram = {r["length"]: r["n"] for r in by_part.groupBy("length").agg(F.sum("count").alias("n")).collect()}
+    histogram = {r["length"]: r["n"] for r in firsts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     runs: dict[int, list[tuple]] = {}
     for length, rank, n, sequence, offset in pack_lengths(histogram, capacity):
         runs.setdefault(length, []).append((rank, n, sequence, offset))
@@ -257,9 +265,9 @@ def pack_documents(
         F.get("sequences", F.col("i")).alias("first_sequence"),
         F.get("offsets", F.col("i")).alias("offset"),
     )
-    ranked = pieces.join(firsts, ["part", "length"]).withColumn("rank", F.col("rank") + F.col("first"))
+    ranked = pieces.join(firsts.drop("count"), ["part", "length"]).withColumn("rank", F.col("rank") + F.col("first"))
     at = (ranked["length"] == places["length"]) & (F.col("rank") >= F.col("run_start")) & (F.col("rank") < F.col("run_end"))
-    return ranked.join(F.broadcast(places), at).select(
+    return whole.unionByName(ranked.join(F.broadcast(places), at).select(
         "doc_id", "piece", "start", ranked["length"], "ids",
         (F.col("first_sequence") + F.col("rank") - F.col("run_start")).alias("sequence_id"), "offset",
-    )
+    ))

@@ -1,6 +1,6 @@
 """A two-pass external shuffle of a corpus into equal shards.
 
-Pass one scatters the records into buckets that fit in memory, by a seeded hash of their id. Pass
+Pass one scatters the records into buckets that fit in memory, by a seeded hash of their row number. Pass
 two shuffles each bucket (Fisher-Yates, Spark's ``shuffle``) and writes it. Buckets stand one after
 the other in the global order, which is cut into shards whose row counts differ by one at most.
 """
@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routecast.llm.staging import new_folder, shuffle_width
+from routecast.llm.staging import ROW, new_folder, shuffle_width, with_row_keys
 
 BUCKET_BYTES = 24 << 20
 
@@ -22,25 +22,27 @@ def write_shards(
     path: str,
     shards: int = 16,
     seed: int = 17,
-    id_col: str = "doc_id",
     text_col: str = "text",
     bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
     """Write ``docs`` in random order to ``path``, one folder ``shard=N`` each, and read it back.
 
     Adds ``shard`` and ``slot`` (place in the shard, from 0 without gaps). The order depends on the
-    seed and ids, never on the texts, so copies spread evenly. Null ids and texts are kept. An
-    empty table gives an empty result. Columns named shard or slot are replaced.
+    seed and on where a row stands in the table, never on its contents, so copies, repeated ids and rows
+    without an id spread evenly. Null texts are kept. An empty table gives an empty result. Columns named
+    shard or slot are replaced.
     """
-    docs = docs.drop("shard", "slot")
+    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    docs = with_row_keys(docs.select(columns), "records")
     total, n_bytes = docs.agg(
         F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))
     ).first()
     buckets = max(1, math.ceil(n_bytes / bucket_bytes), shuffle_width(docs.sparkSession))
     scattered = docs.select(
-        F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(buckets)).alias("bucket"),
-        F.struct(F.xxhash64(F.col(id_col), F.lit(seed)).alias("order"), F.struct(*docs.columns).alias("record")).alias("row"),
+        F.pmod(F.xxhash64(F.lit(seed), ROW), F.lit(buckets)).alias("bucket"),
+        F.struct(F.col(ROW).alias("key"), F.struct(*columns).alias("record")).alias("row"),
     )
+    by_key = lambda a, b: F.when(a["key"] < b["key"], -1).otherwise(1)
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     first = (
         scattered.groupBy("bucket").count()
@@ -49,7 +51,7 @@ def write_shards(
     # Sorted before the shuffle, so that a task that runs again starts from the same order.
     shuffled = (
         scattered.repartition(buckets, "bucket")
-        .groupBy("bucket").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        .groupBy("bucket").agg(F.array_sort(F.collect_list("row"), by_key).alias("rows"))
         .withColumn("rows", F.shuffle("rows", seed))
         .join(first, "bucket")
         .select("first", F.posexplode("rows").alias("place", "row"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +12,40 @@ from routecast.session import new_run_folder
 
 ROW = "_row_key"
 
+# Folders made in each open block of ``passing_tables``, the innermost last.
+_passing: list[list[str]] = []
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
 
 def new_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under ``spark.checkpoint.dir``, deleted when the session's JVM ends."""
     path = new_run_folder(spark, job)
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    files, hadoop_path = _file_system(spark, path)
+    files.deleteOnExit(hadoop_path)
+    if _passing:
+        _passing[-1].append(path)
     return path
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes the folders that ``new_folder`` makes inside the block when the block ends.
+
+    What is still needed then has to be written to a folder made before.
+    """
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for path in _passing.pop():
+            files, hadoop_path = _file_system(spark, path)
+            files.delete(hadoop_path, True)
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and continue from the written copy.
 

@@ -26,6 +26,15 @@ def test_near_vectors(spark):
     assert all(got[i].kept and not got[i].n_links for i, _ in odd)
 
 
+def test_near_vectors_of_rows_with_equal_or_no_ids(spark):
+    a, b, c = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.1]
+    rows = [(5, a), (5, a), (None, [1.0, 0.1]), (3, b), (None, c), (None, [-1.0, 0.2]), (None, None)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        (5, 2, 5, True), (5, 2, 5, True), (None, 2, 5, False), (3, 0, 3, True), (None, 1, None, True), (None, 1, None, True),
+        (None, 0, None, True)], key=str)
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(50, 60), (60, 40), (70, 70)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
