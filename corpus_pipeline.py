@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.llm import exact_dedup, language_id, packing, personal_data, similar_texts
-from routecast.llm.staging import stage
+from routecast.llm.staging import new_folder, passing_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents`` of a folder."""
+    """All stages over the table ``documents`` of a folder.
+
+    Null texts and ids are kept up to the language stage, which drops texts without letters. What a
+    stage wrote on its way is deleted once its result is written. An empty table gives an empty result.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, apply in STAGES[:-1]:
-        docs = stage(apply(spark, docs, sf_dir), name.replace(" ", "_"))
+        kept = new_folder(spark, name.replace(" ", "_"))
+        with passing_tables(spark):
+            apply(spark, docs, sf_dir).write.option("compression", "zstd").parquet(kept)
+        docs = spark.read.schema(docs.schema).parquet(kept)
     return STAGES[-1][1](spark, docs, sf_dir)
