@@ -12,8 +12,8 @@ from routecast.session import new_run_folder
 
 ROW = "_row_key"
 
-# Folders made in each open block of ``passing_tables``, the innermost last.
-_passing: list[list[str]] = []
+# Folders made in each open block of ``recorded_folders``, the innermost last.
+_recorded: list[list[str]] = []
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -26,24 +26,28 @@ def new_folder(spark: SparkSession, job: str) -> str:
     path = new_run_folder(spark, job)
     files, hadoop_path = _file_system(spark, path)
     files.deleteOnExit(hadoop_path)
-    if _passing:
-        _passing[-1].append(path)
+    if _recorded:
+        _recorded[-1].append(path)
     return path
 
 
 @contextmanager
-def passing_tables(spark: SparkSession) -> Iterator[None]:
-    """Deletes the folders that ``new_folder`` makes inside the block when the block ends.
-
-    What is still needed then has to be written to a folder made before.
-    """
-    _passing.append([])
+def recorded_folders() -> Iterator[list[str]]:
+    """Lists the folders that ``new_folder`` makes inside the block."""
+    _recorded.append([])
     try:
-        yield
+        yield _recorded[-1]
     finally:
-        for path in _passing.pop():
-            files, hadoop_path = _file_system(spark, path)
-            files.delete(hadoop_path, True)
+        _recorded.pop()
+
+
+def delete_unread(spark: SparkSession, folders: list[str], docs: DataFrame) -> None:
+    """Delete those of the recorded ``folders`` that ``docs`` does not read."""
+    files = docs.inputFiles() if folders else []
+    for path in folders:
+        if not any(f"{path}/".split(":")[-1] in file for file in files):
+            system, hadoop_path = _file_system(spark, path)
+            system.delete(hadoop_path, True)
 
 
 def stage(df: DataFrame, job: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The whole corpus pipeline on small made-up tables."""
 
+import os
 import random
 
 import corpus_pipeline
@@ -36,5 +37,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
         assert next_o == (o + n if s == next_s else 0) and o + n <= 2048
 
 
+def test_stages_delete_only_what_the_next_one_does_not_read(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i % 3}", "en", None, 6) for i in range(9)], SCHEMA)
+    first = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    second = corpus_pipeline.drop_exact_copies(spark, first, "")  # reads tables that the first call wrote
+    second.write.parquet(str(tmp_path / "written"))
+    left = set(first.inputFiles())
+    third = corpus_pipeline.drop_exact_copies(spark, spark.read.parquet(str(tmp_path / "written")), "")
+    assert third.count() == 3 and left
+    assert not any(os.path.exists(f.removeprefix("file://")) for f in second.inputFiles())
+
+
 def test_empty_table(spark, tmp_path):
     assert _run(spark, tmp_path, []) == []
