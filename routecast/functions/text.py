@@ -28,4 +28,5 @@ def nfc(col: Column) -> Column:
 
 def canonical_station(col: Column) -> Column:
     """Canonical station code: NFC form, leading and trailing white space removed, upper case."""
-    return F.upper(F.regexp_replace(nfc(col), r"^\s+|\s+$", ""))
+    # Java's \s knows ASCII blanks only unless the pattern asks for Unicode's.
+    return F.upper(F.regexp_replace(nfc(col), r"(?U)^\s+|\s+$", ""))

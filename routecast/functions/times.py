@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Four-digit years, upper-case T and Z; a fraction may have any number of digits.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+
 # ISO-8601 date-time: date, time with optional seconds and a fraction of 1 to 9
 # digits, then a Z or +hh:mm / -hh:mm offset. A bracketed zone label may follow
 # and is cut off first: the offset alone fixes the instant.
@@ -33,8 +36,9 @@ def epoch_seconds_to_ts(seconds: Column) -> Column:
 def iso_text_to_ts(text: Column) -> Column:
     """ISO-8601 text to a timestamp; null when the text is not a valid instant."""
     label_ok = ~text.contains("[") | text.endswith("]")
-    parsed = F.try_to_timestamp(F.substring_index(text, "[", 1), F.lit(ISO_TIME_FORMAT))
-    return F.when(label_ok, parsed)
+    instant = F.substring_index(text, "[", 1)
+    short = F.regexp_replace(instant, r"([.][0-9]{9})[0-9]+", "$1")
+    return F.when(label_ok & instant.rlike(ISO_TIME), F.try_to_timestamp(short, F.lit(ISO_TIME_FORMAT)))
 
 
 def variant_to_ts(v: Column, kind: Column | None = None) -> Column:

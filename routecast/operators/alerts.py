@@ -127,6 +127,7 @@ class AlertRules:
             F.max_by("next_same", "seq").alias("next_same"),
             F.max_by("next_same_updates", "seq").alias("next_same_updates"),
             F.min("partition").alias("least_partition"),
+            F.max_by(F.struct("partition", "offset"), "seq").alias("last_record"),
         )
         return chains.join(self.summary.select(*ROUTE, "epoch", "first_update"), [*ROUTE, "epoch"], "left")
 
@@ -143,18 +144,19 @@ class AlertRules:
     def activations(self) -> DataFrame:
         """Spans during which a request holds a travel: (act_seq, end_seq), end exclusive.
 
-        ``first`` is what the opening alert told; ``replans`` counts the updates inside the span.
+        ``first`` is what the opening alert told; ``replans`` counts the updates inside the span, from
+        the route's update number ``first_replan`` on. ``asked_by`` is the request record it answers.
         """
         direct = self.requests.where(F.col("prev_best").isNotNull()).select(
             *ROUTE, "id", "epoch", F.col("seq").alias("act_seq"), F.lit(False).alias("released"),
-            "next_same", "next_same_updates", F.col("updates").alias("__from"),
+            "next_same", "next_same_updates", F.col("updates").alias("first_replan"), F.struct("partition", "offset").alias("asked_by"),
             F.struct(F.col("prev_best").alias("travel"), _null().alias("update_id"),
                      F.struct("seq", "feed", "partition", "offset", "event_ts").alias("trigger"))
             .alias("first"))
         u = F.col("first_update")
         released = self.wait_chains().where(u.isNotNull()).select(
             *ROUTE, "id", "epoch", u["seq"].alias("act_seq"), F.lit(True).alias("released"),
-            "next_same", "next_same_updates", (u["updates"] + 1).alias("__from"),
+            "next_same", "next_same_updates", (u["updates"] + 1).alias("first_replan"), F.col("last_record").alias("asked_by"),
             F.struct(u["best"].alias("travel"), u["record_id"].alias("update_id"),
                      F.struct(*[u[c].alias(c) for c in ("seq", "feed", "partition", "offset", "event_ts")])
                      .alias("trigger")).alias("first"))
@@ -163,12 +165,12 @@ class AlertRules:
         close_seq = F.col("close.seq")
         by_close = close_seq.isNotNull() & (F.col("next_same").isNull() | (close_seq < F.col("next_same")))
         until = F.when(by_close, F.col("close.updates")).otherwise(
-            F.coalesce("next_same_updates", F.col("last_update.updates") + 1, "__from"))
+            F.coalesce("next_same_updates", F.col("last_update.updates") + 1, "first_replan"))
         return (
             acts.withColumn("ended_by_close", by_close)
             .withColumn("end_seq", F.when(by_close, close_seq).otherwise(F.col("next_same")))
-            .withColumn("replans", until - F.col("__from"))
-            .drop("__from", "next_same_updates")
+            .withColumn("replans", until - F.col("first_replan"))
+            .drop("next_same_updates")
         )
 
     def replan(self) -> DataFrame:

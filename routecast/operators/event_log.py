@@ -61,19 +61,23 @@ def _updates(updates: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def _departures(departures: DataFrame) -> DataFrame:
+def _departures(departures: DataFrame, with_times: bool) -> DataFrame:
+    actual, expected = ("effective_departure_time", "expected_arrival_time") if with_times else (None, None)
+    time = lambda name: F.col(name) if name else F.lit(None).cast("timestamp")
     return departures.select(
         *ROUTE, F.lit("departure").alias("kind"), F.lit(DEPARTURE_FEED).alias("feed"),
         _rank(DEPARTURE_FEED), "partition", "offset", "event_ts",
         F.col("id").alias("record_id"), "travel_id",
         F.lit(None).cast("string").alias("travel_type"),
-        F.lit(None).cast("timestamp").alias("departure_time"),
-        F.lit(None).cast("timestamp").alias("arrival_time"),
+        time(actual).alias("departure_time"), time(expected).alias("arrival_time"),
     )
 
 
-def unordered_events(typed: dict[str, DataFrame]) -> DataFrame:
-    """The valid records of the feeds present in ``typed``, in the shared event shape."""
+def unordered_events(typed: dict[str, DataFrame], departure_times: bool = False) -> DataFrame:
+    """The valid records of the feeds present in ``typed``, in the shared event shape.
+
+    With ``departure_times``, departures carry when the travel left and is expected to arrive.
+    """
     parts = []
     if REQUEST_FEED in typed:
         parts.append(_requests(typed[REQUEST_FEED]))
@@ -81,7 +85,7 @@ def unordered_events(typed: dict[str, DataFrame]) -> DataFrame:
         if feed in typed:
             parts.append(_updates(typed[feed], feed))
     if DEPARTURE_FEED in typed:
-        parts.append(_departures(typed[DEPARTURE_FEED]))
+        parts.append(_departures(typed[DEPARTURE_FEED], departure_times))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -9,21 +9,26 @@ need the timetable read only the three timetable feeds.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from routecast.operators import reports
+from routecast.functions.text import canonical_station
+from routecast.operators import published, punctuality, reports
 from routecast.operators.alerts import ALERT_COLUMNS
-from routecast.operators.event_log import ROUTE
+from routecast.operators.connections import best_connections
+from routecast.operators.digests import DIGEST_COLUMNS, daily_digests
+from routecast.operators.event_log import ROUTE, order_events, unordered_events
 from routecast.operators.timeline import timeline_view
 from routecast.operators.timetable import (
     LIVE_COLUMNS, VERSION_COLUMNS, best_per_route, live_travels,
 )
-from routecast.plans import jobs
+from routecast.plans import jobs, redrive
 from routecast.plans.replay import Replay, route_filter
-from routecast.session import new_run_folder, prepare
+from routecast.session import materialize, new_run_folder, prepare
 from routecast.sources import feeds as fd
 from routecast.sources.landing import encode_typed, late_records, producer_retries
 
@@ -246,6 +251,55 @@ def route_load(spark: SparkSession, base: str) -> DataFrame:
     return reports.route_load(_replay(spark, base).rules.per_event())
 
 
+def offer_connections(spark: SparkSession, base: str) -> DataFrame:
+    """The best connection with one change for every request that found no direct travel."""
+    replay = _replay(spark, base)
+    return best_connections(materialize(replay.rules.parked().withColumnRenamed("record_id", "id")), replay.versions)
+
+
+def travel_punctuality(spark: SparkSession, base: str, grace_seconds: int = 300) -> DataFrame:
+    """Delays of departed travels per route against the times announced first."""
+    typed = _replay(spark, base, TIMETABLE_FEEDS).typed
+    log = materialize(order_events(materialize(unordered_events(typed, departure_times=True))))
+    return punctuality.travel_punctuality(log, grace_seconds)
+
+
+def _customer_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The landed requests of signed-in customers, each record once."""
+    schema = T.StructType([*fd.RAW_SCHEMA.fields, T.StructField("customer_id", T.LongType())])
+    return fd.distinct_records(spark.read.schema(schema).parquet(fd.feed_path(base, fd.CUSTOMER_REQUEST_FEED)))
+
+
+def customer_daily_digest(spark: SparkSession, base: str) -> DataFrame:
+    """Where each request of a signed-in customer stood on each day it was alerted, written by day."""
+    timetable = _replay(spark, base, TIMETABLE_FEEDS)
+    asked = _customer_requests(spark, base)
+    replay = Replay({**timetable.raws, fd.REQUEST_FEED: asked.drop("customer_id")})
+    out = new_run_folder(spark, "customer_daily_digest")
+    jobs.write_table(daily_digests(replay.rules, asked.select("partition", "offset", "customer_id")), out, ["day"])
+    return spark.read.parquet(out).select(*DIGEST_COLUMNS)
+
+
+def request_route_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Customers who send one request id on several routes."""
+    asked = _customer_requests(prepare(spark), base)
+    valid = fd.classify(asked, fd.REQUEST_FEED).where(F.col("error").isNull())
+    return published.request_route_changes(valid, *map(canonical_station, map(F.col, ROUTE)))
+
+
+def alert_feed_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts that the published feed holds more than once."""
+    return published.alert_repeats(fd.read_raw(prepare(spark), base, fd.ALERT_FEED))
+
+
+def redrive_dead_letters(spark: SparkSession, base: str, accepted: Sequence[str] = ("platform",)) -> DataFrame:
+    """Store the feeds and their alerts, then recover dead letters whose only fault is a newly ``accepted`` field."""
+    run = new_run_folder(prepare(spark), "redrive_dead_letters")
+    tables = jobs.land_typed_feeds(spark, base, run) | {"alerts": f"{run}/alerts"}
+    jobs.write_alert_table(spark, base, tables["alerts"])
+    return redrive.redrive_dead_letters(spark, tables, accepted)
+
+
 def publish_alert_feed(spark: SparkSession, base: str) -> DataFrame:
     """Export job into a fresh folder; returns the written alert records."""
     path = jobs.publish_alert_feed(prepare(spark), base, new_run_folder(spark, "publish_alert_feed"))

@@ -7,10 +7,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job needs for correct results: times are compared and
-# printed in UTC, and strings keep their exact bytes.
+# Settings every job needs for correct results: times are compared and printed in UTC, and a payload
+# that repeats a name is still read, so that the fault is put down to that field.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Settings that help at scale; applied only where the session leaves them unset.

@@ -17,6 +17,7 @@ strings keep their exact bytes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,6 +33,10 @@ PLANE_FEED = "plane_feed"
 DEPARTURE_FEED = "departure_feed"
 FEEDS = (REQUEST_FEED, TRAIN_FEED, PLANE_FEED, DEPARTURE_FEED)
 
+# Requests of signed-in customers, with their customer_id, and alerts sent earlier.
+CUSTOMER_REQUEST_FEED = "customer_request_feed"
+ALERT_FEED = "alert_feed"
+
 # Order of the feeds among records with the same event_ts: a request sees the
 # updates of the same instant, and a departure comes after everything else.
 FEED_RANK = {TRAIN_FEED: 0, PLANE_FEED: 1, REQUEST_FEED: 2, DEPARTURE_FEED: 3}
@@ -137,35 +142,30 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["partition", "offset"])
 
 
-def classify(raw: DataFrame, feed: str) -> DataFrame:
+def classify(raw: DataFrame, feed: str, ignored: Sequence[str] = ()) -> DataFrame:
     """Raw rows with the typed payload fields and an ``error`` column (null when valid).
 
-    The work is staged so that each derived value (the parse, the type of
-    each field, each time) is computed once per row.
+    Fields named in ``ignored`` may hold anything, and count as absent. The work is staged so that each
+    derived value (the parse, the type of each field, each time) is computed once per row.
 
-    The parsers stop after the first JSON value, so text behind it would pass.
-    A payload counts as JSON only if it also parses as the one element of an
-    array and as the one member of an object.
+    The parser stops after the first JSON value, so text behind it would pass. A payload is therefore
+    read as the one member of an object, and must also parse as the one element of an array.
     """
     spec = SPECS[feed]
-    # A repeated name inside a field makes that field the wrong type, not the record unreadable.
-    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    allowed = F.array(*[F.lit(f.json_name) for f in spec.fields])
+    allowed = F.array(*[F.lit(name) for name in [f.json_name for f in spec.fields] + list(ignored)])
     text = F.col("value").cast("string")
     parsed = raw.select(
         "*",
-        F.from_json(text, spec.payload_schema).alias("__p"),
+        F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).alias("__v"),
+        (F.is_valid_utf8(text) & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()).alias("__json"),
         F.json_object_keys(text).alias("__keys"),
-        (F.is_valid_utf8(text)
-         & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-         & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()).alias("__json"),
     )
-    kinds = parsed.select(
-        "*", *[F.schema_of_variant(F.col("__p")[f.json_name]).alias(f"__k_{f.column}")
-               for f in spec.fields])
+    members = parsed.select(*raw.columns, "__json", "__keys", *[
+        F.try_variant_get("__v", f"$.v.{f.json_name}", "variant").alias(f"__p_{f.column}") for f in spec.fields])
+    kinds = members.select("*", *[F.schema_of_variant(f"__p_{c}").alias(f"__k_{c}") for c in spec.columns])
     values = []
     for f in spec.fields:
-        v, k = F.col("__p")[f.json_name], F.col(f"__k_{f.column}")
+        v, k = F.col(f"__p_{f.column}"), F.col(f"__k_{f.column}")
         if f.is_time:
             values.append(variant_to_ts(v, k).alias(f.column))
         else:

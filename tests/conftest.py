@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from routecast.session import prepare
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,7 +22,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    yield prepare(session)
     session.stop()
 
 

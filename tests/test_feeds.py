@@ -76,16 +76,27 @@ GOOD = ('{"updateId":"u","travelId":"A#B#1_TRAIN","departureLocation":"A","arriv
     (GOOD.replace("1772611200", "1772611200000000"), "bad_time"),
     (GOOD.replace("1772611200", "1772611200000"), "bad_time"),
     (GOOD.replace("1772611200", "1e28"), "bad_time"),
+    ('{"a":1},"v":' + GOOD, "not_object"),
+    (GOOD.replace("1772611200", '"2026-03-04T08:00:00z"'), "bad_time"),
+    (GOOD.replace("1772611200", '"+12026-03-04T08:00:00Z"'), "bad_time"),
+    (GOOD[:-1] + ',"platform":{"a":[1]}}', "unknown_field"),
 ])
 def test_malformed_payloads_are_set_aside(spark, payload, reason):
     assert [r["error"] for r in fd.classify(_raw(spark, [payload]), fd.TRAIN_FEED).collect()] == [reason]
 
 
-def test_long_fractions_are_truncated(spark):
-    raw = _raw(spark, [GOOD.replace("1772611200", "1772611200.9999999999")])
+@pytest.mark.parametrize("time", ["1772611200.9999999999", '"2026-03-04T08:00:00.9999999999Z"', '"2026-03-04T09:00:00.999999999999+01:00[x]"'])
+def test_long_fractions_are_truncated(spark, time):
+    raw = _raw(spark, [GOOD.replace("1772611200", time)])
     assert fd.decode(raw, fd.TRAIN_FEED).first()["arrival_time"] == dt.datetime(2026, 3, 4, 8, 0, 0, 999999)
 
 
+def test_ignored_fields_may_hold_anything(spark):
+    raw = _raw(spark, [GOOD[:-1] + f',"{name}":{held}}}' for name, held in [("platform", '{"a":[1]}'), ("platform", "null"), ("Platform", "1")]])
+    got = fd.classify(raw, fd.TRAIN_FEED, ignored=["platform"]).orderBy("offset").collect()
+    assert [r["error"] for r in got] == [None, None, "unknown_field"]
+
+
 def test_invalid_utf8_is_not_object(spark):
     got = fd.classify(_raw(spark, [b'{"id":"\xff","departureLocation":"A","arrivalLocation":"B"}']),
                       fd.REQUEST_FEED).collect()
