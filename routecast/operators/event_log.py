@@ -42,26 +42,26 @@ def _rank(feed: str):
     return F.lit(FEED_RANK[feed]).cast("int").alias("feed_rank")
 
 
-def _requests(requests: DataFrame) -> DataFrame:
+def _requests(requests: DataFrame, others: tuple[str, ...]) -> DataFrame:
     return requests.select(
         *ROUTE, F.lit("request").alias("kind"), F.lit(REQUEST_FEED).alias("feed"),
         _rank(REQUEST_FEED), "partition", "offset", "event_ts",
         F.col("id").alias("record_id"), F.lit(None).cast("string").alias("travel_id"),
         F.lit(None).cast("string").alias("travel_type"),
         F.lit(None).cast("timestamp").alias("departure_time"),
-        F.lit(None).cast("timestamp").alias("arrival_time"),
+        F.lit(None).cast("timestamp").alias("arrival_time"), *others,
     )
 
 
-def _updates(updates: DataFrame, feed: str) -> DataFrame:
+def _updates(updates: DataFrame, feed: str, others: tuple[str, ...]) -> DataFrame:
     return updates.select(
         *ROUTE, F.lit("update").alias("kind"), F.lit(feed).alias("feed"), _rank(feed),
         "partition", "offset", "event_ts", F.col("update_id").alias("record_id"),
-        "travel_id", "travel_type", "departure_time", "arrival_time",
+        "travel_id", "travel_type", "departure_time", "arrival_time", *others,
     )
 
 
-def _departures(departures: DataFrame, with_times: bool) -> DataFrame:
+def _departures(departures: DataFrame, with_times: bool, others: tuple[str, ...]) -> DataFrame:
     actual, expected = ("effective_departure_time", "expected_arrival_time") if with_times else (None, None)
     time = lambda name: F.col(name) if name else F.lit(None).cast("timestamp")
     return departures.select(
@@ -69,23 +69,23 @@ def _departures(departures: DataFrame, with_times: bool) -> DataFrame:
         _rank(DEPARTURE_FEED), "partition", "offset", "event_ts",
         F.col("id").alias("record_id"), "travel_id",
         F.lit(None).cast("string").alias("travel_type"),
-        time(actual).alias("departure_time"), time(expected).alias("arrival_time"),
+        time(actual).alias("departure_time"), time(expected).alias("arrival_time"), *others,
     )
 
 
-def unordered_events(typed: dict[str, DataFrame], departure_times: bool = False) -> DataFrame:
-    """The valid records of the feeds present in ``typed``, in the shared event shape.
+def unordered_events(typed: dict[str, DataFrame], departure_times: bool = False, others: tuple[str, ...] = ()) -> DataFrame:
+    """The valid records of the feeds present in ``typed``, in the shared event shape plus the columns ``others``.
 
     With ``departure_times``, departures carry when the travel left and is expected to arrive.
     """
     parts = []
     if REQUEST_FEED in typed:
-        parts.append(_requests(typed[REQUEST_FEED]))
+        parts.append(_requests(typed[REQUEST_FEED], others))
     for feed in (TRAIN_FEED, PLANE_FEED):
         if feed in typed:
-            parts.append(_updates(typed[feed], feed))
+            parts.append(_updates(typed[feed], feed, others))
     if DEPARTURE_FEED in typed:
-        parts.append(_departures(typed[DEPARTURE_FEED], departure_times))
+        parts.append(_departures(typed[DEPARTURE_FEED], departure_times, others))
     return reduce(DataFrame.unionByName, parts)
 
 

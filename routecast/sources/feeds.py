@@ -72,6 +72,7 @@ class FeedSpec:
     fields: tuple[Field, ...]
     required: tuple[str, ...]
     travel_type: str | None = None
+    all_present: bool = False  # even null fields have to be written
 
     @property
     def columns(self) -> list[str]:
@@ -115,6 +116,15 @@ SPECS = {
          Field("expectedArrivalTime", "expected_arrival_time", True)),
         ("travelId", "departureLocation", "arrivalLocation"),
     ),
+    ALERT_FEED: FeedSpec(
+        ALERT_FEED,
+        (Field("id", "id"), Field("travelId", "travel_id"), Field("lastTravelId", "last_travel_id"),
+         Field("updateId", "update_id"), Field("travelType", "travel_type"),
+         Field("departureLocation", "departure_location"), Field("arrivalLocation", "arrival_location"),
+         Field("departureTime", "departure_time", True), Field("arrivalTime", "arrival_time", True),
+         Field("reason", "reason")),
+        ("id", "travelId", "departureLocation", "arrivalLocation"), all_present=True,
+    ),
 }
 
 
@@ -186,6 +196,8 @@ def classify(raw: DataFrame, feed: str, ignored: Sequence[str] = ()) -> DataFram
     wrong_type = any_of([kind(f).isNotNull() & ~kind(f).isin("STRING", "VOID")
                          for f in spec.fields if not f.is_time])
     missing = any_of([F.col(by_name[name].column).isNull() for name in spec.required])
+    if spec.all_present:
+        missing |= any_of([~F.array_contains("__keys", name) for name in by_name])
     error = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.col("__json") | F.col("__keys").isNull(), F.lit("not_object"))

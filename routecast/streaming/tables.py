@@ -5,7 +5,8 @@ is merged into a stored state table by ``routecast.plans.maintenance``: only
 the route buckets the batch touches are rewritten, and the stored state is
 applied before the batch, so a record that lands late is applied when read.
 The stream checkpoint plus the stored table are the state a restart resumes; a
-micro-batch replayed after a crash is recognised by its number and adds nothing.
+micro-batch replayed after a crash is recognised by its number and adds nothing. A job with a new
+checkpoint counts its batches anew and adds to what the table holds.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from routecast.plans.maintenance import merge_slice
 from routecast.session import prepare
 from routecast.sources import feeds as fd
+from routecast.streaming.endpoints import running_query
 from routecast.streaming.live import read_feed_streams
 
 
@@ -53,7 +55,7 @@ def start_state_table_job(spark: SparkSession, folders: dict[str, str], table: s
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_slice(batch.sparkSession, table, _split(batch, feeds), with_requests=with_requests,
-                    batch=(checkpoint, batch_id))
+                    batch=(running_query(batch), batch_id))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -1,5 +1,6 @@
 """The live jobs against the batch replay, over several micro-batches and a restart."""
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from routecast.operators.alerts import ALERT_COLUMNS
 from routecast.plans import maintenance as m
+from routecast.plans.jobs import alert_records
 from routecast.plans.replay import Replay
 from routecast.sources import feeds as fd
-from routecast.streaming import live
+from routecast.streaming import alert_feed, live
+from routecast.streaming.endpoints import BROKER_SCHEMA, files, from_broker, to_broker
 from routecast.streaming.tables import start_state_table_job
 
 
@@ -90,3 +93,69 @@ def test_live_timetable_and_waiting_tables(spark, data_dir):
     waiting = replay.rules.waiting()
     assert _rows(m.read_waiting(spark, f"{run}/state"), waiting.columns) == _rows(
         waiting, waiting.columns)
+
+
+def _deliver(spark, base, out, lo=None, hi=None):
+    """Append the records of one span of event time to the feeds under ``out``."""
+    for feed in fd.FEEDS:
+        raw = fd.read_raw(spark, base, feed)
+        since = F.lit(True) if lo is None else F.col("event_ts") >= F.lit(lo)
+        until = F.lit(True) if hi is None else F.col("event_ts") < F.lit(hi)
+        raw.where(since & until).repartition(2).write.mode("append").parquet(f"{out}/{feed}")
+    return {f: f"{out}/{f}" for f in fd.FEEDS}
+
+
+def _records(df):
+    return Counter((r.key, bytes(r.value), r.event_ts, tuple((h.key, h.value and bytes(h.value)) for h in r.headers),
+                    r.trigger_feed, r.trigger_partition, r.trigger_offset, r.id) for r in df.collect())
+
+
+def test_alert_feed_equals_the_batch_export_across_a_restart(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.001")
+    (cut,) = _cuts(spark, base, 2)
+    for lo, hi in ((None, cut), (cut, None)):
+        folders = _deliver(spark, base, f"{tmp_path}/in", lo, hi)
+        for q in alert_feed.start_alert_feed_job(spark, folders, files(f"{tmp_path}/sent"), f"{tmp_path}/dead", f"{tmp_path}/ckpt"):
+            q.awaitTermination()
+    assert _records(alert_feed.read_alert_feed(spark, f"{tmp_path}/sent")) == _records(alert_records(Replay.from_folder(spark, base)))
+    ends = spark.read.parquet(f"{tmp_path}/sent").select(F.slice("headers", -3, 3).alias("h")).select("h.key", F.col("h")[0]["value"].alias("run"))
+    assert {tuple(r.key) for r in ends.collect()} == {tuple(alert_feed.SENDER_HEADERS)}
+    assert ends.select("run").distinct().count() == 2
+
+
+def test_going_live_from_history_alerts_nobody_again(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.001")
+    cut, later = _cuts(spark, base, 3)
+    raws = fd.read_all_raw(spark, base)
+    history = Replay({f: raw.where(F.col("event_ts") < F.lit(cut)) for f, raw in raws.items()})
+    live.history_state(history).write.parquet(f"{tmp_path}/state")
+    for lo, hi in ((cut, later), (later, None)):  # the second start resumes from the job's own checkpoint
+        folders = _deliver(spark, base, f"{tmp_path}/in", lo, hi)
+        for q in live.start_alert_job(spark, folders, f"{tmp_path}/alerts", f"{tmp_path}/dead", f"{tmp_path}/ckpt",
+                                      state=spark.read.parquet(f"{tmp_path}/state")):
+            q.awaitTermination()
+    expected = Replay(raws).alerts.where(F.col("event_ts") >= F.lit(cut))
+    assert _rows(spark.read.schema(live.ALERT_SCHEMA).parquet(f"{tmp_path}/alerts"), ALERT_COLUMNS) == _rows(expected, ALERT_COLUMNS)
+
+
+def test_broker_rows(spark):
+    rows = spark.createDataFrame([("t", b"k", b"v", 1, 2, dt.datetime(2024, 1, 1), None), ("t", None, None, 1, 3, dt.datetime(2024, 1, 1), [("h", b"x")])], BROKER_SCHEMA)
+    landed = from_broker(rows)
+    assert landed.columns == fd.RAW_SCHEMA.names and [r.headers for r in landed.collect()] == [[], [("h", b"x")]]
+    back = to_broker(landed, "alerts").collect()
+    assert [tuple(r) for r in back] == [("alerts", b"k", b"v", []), ("alerts", None, None, [("h", b"x")])]
+
+
+def test_a_new_checkpoint_adds_to_the_stored_table(spark, tmp_path):
+    def request(offset, rid):
+        value = f'{{"id":"{rid}","departureLocation":"A","arrivalLocation":"B"}}'.encode()
+        return (None, value, dt.datetime(2024, 1, 1), 0, offset, [])
+
+    folders = {fd.REQUEST_FEED: f"{tmp_path}/in"}
+    for start, checkpoint in enumerate(["first", "first", "second"]):
+        folder = f"{tmp_path}/in{start}" if checkpoint == "second" else folders[fd.REQUEST_FEED]
+        spark.createDataFrame([request(start, f"r{start}")], fd.RAW_SCHEMA).write.mode("append").parquet(folder)
+        # A new job at the same place as one whose checkpoint was deleted: only its query's id is new.
+        start_state_table_job(spark, {fd.REQUEST_FEED: folder}, f"{tmp_path}/state", f"{tmp_path}/{checkpoint}", with_requests=True).awaitTermination()
+    assert sorted(r.id for r in m.read_waiting(spark, f"{tmp_path}/state").collect()) == ["r0", "r1", "r2"]
+    assert m.read_active(spark, f"{tmp_path}/state").count() == 0
