@@ -270,8 +270,8 @@ _LANDED_TYPES = {
 }
 
 
-def to_landed_shape(typed: DataFrame, feed: str) -> DataFrame:
-    """A decoded feed in the shared shape of all four typed tables (absent fields null)."""
+def to_landed_shape(typed: DataFrame, feed: str, others: tuple[str, ...] = ()) -> DataFrame:
+    """A decoded feed in the shared shape of all four typed tables (absent fields null), and the columns ``others``."""
     have = set(typed.columns)
     cols = []
     for c in LANDED_COLUMNS:
@@ -281,7 +281,7 @@ def to_landed_shape(typed: DataFrame, feed: str) -> DataFrame:
             cols.append(F.col(c))
         else:
             cols.append(F.lit(None).cast(_LANDED_TYPES.get(c, "string")).alias(c))
-    return typed.select(*cols)
+    return typed.select(*cols, *others)
 
 
 # Reference SQL (DuckDB) of ``decode`` for each feed, over the raw tables registered as views

@@ -17,21 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.plans.maintenance import merge_slice
-from routecast.session import prepare
 from routecast.sources import feeds as fd
+from routecast.streaming.copies import first_copies
 from routecast.streaming.endpoints import running_query
-from routecast.streaming.live import read_feed_streams
+from routecast.streaming.live import enable_state_store, read_feed_streams
 
 
 def _valid_stream(raw_streams: dict[str, DataFrame]) -> DataFrame:
     """Valid records of all streams in one frame with their feed; copies dropped."""
     parts = []
     for feed, raw in raw_streams.items():
-        rows = fd.classify(raw, feed).where(F.col("error").isNull())
+        rows = fd.classify(raw, feed)
         if fd.SPECS[feed].travel_type is not None:
             rows = rows.withColumn("travel_type", F.lit(fd.SPECS[feed].travel_type))
-        parts.append(fd.to_landed_shape(rows, feed))
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(["feed", "partition", "offset"])
+        parts.append(fd.to_landed_shape(rows, feed, others=("error",)))
+    return first_copies(reduce(DataFrame.unionByName, parts), F.col("error").isNull()).drop("error")
 
 
 def _split(batch: DataFrame, feeds) -> dict[str, DataFrame]:
@@ -49,7 +49,7 @@ def start_state_table_job(spark: SparkSession, folders: dict[str, str], table: s
                           *, with_requests: bool, available_now: bool = True,
                           max_files_per_trigger: int | None = None):
     """Keep the stored state table at ``table`` current from the feed streams in ``folders``."""
-    prepare(spark)
+    enable_state_store(spark)
     feeds = list(folders)
     stream = _valid_stream(read_feed_streams(spark, folders, max_files_per_trigger))
 

@@ -5,6 +5,7 @@ import os
 import tempfile
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from routecast.operators.alerts import ALERT_COLUMNS
@@ -13,6 +14,7 @@ from routecast.plans.jobs import alert_records
 from routecast.plans.replay import Replay
 from routecast.sources import feeds as fd
 from routecast.streaming import alert_feed, live
+from routecast.streaming.copies import LANES, add_to_spans
 from routecast.streaming.endpoints import BROKER_SCHEMA, files, from_broker, to_broker
 from routecast.streaming.tables import start_state_table_job
 
@@ -72,8 +74,12 @@ def test_landed_copies_add_nothing(spark, data_dir):
     # The same records landed again as a second file.
     _stage(spark, base, f"{run}/in", [None, None], first=1)
     for q in live.start_alert_job(spark, folders, f"{run}/alerts", f"{run}/dead", f"{run}/ckpt",
-                                  max_files_per_trigger=1):
+                                  max_files_per_trigger=1, shards=8):
         q.awaitTermination()
+    # What was read is kept as spans of offsets, not one by one.
+    spans = spark.read.format("statestore").options(path=f"{run}/ckpt/dead_letters", stateVarName="spans").load()
+    logs = sum(fd.read_raw(spark, base, f).select("partition").distinct().count() for f in fd.FEEDS)
+    assert spans.count() <= 2 * logs * LANES
     batch = _rows(Replay.from_folder(spark, base).alerts, ALERT_COLUMNS)
     assert _rows(spark.read.schema(live.ALERT_SCHEMA).parquet(f"{run}/alerts"), ALERT_COLUMNS) == batch
 
@@ -129,15 +135,28 @@ def test_going_live_from_history_alerts_nobody_again(spark, data_dir, tmp_path):
     raws = fd.read_all_raw(spark, base)
     history = Replay({f: raw.where(F.col("event_ts") < F.lit(cut)) for f, raw in raws.items()})
     live.history_state(history).write.parquet(f"{tmp_path}/state")
-    for lo, hi in ((cut, later), (later, None)):  # the second start resumes from the job's own checkpoint
+    for lo, hi in ((cut, later), (later, None)):  # requests in three shards; the second start resumes from the job's own checkpoint
         folders = _deliver(spark, base, f"{tmp_path}/in", lo, hi)
         for q in live.start_alert_job(spark, folders, f"{tmp_path}/alerts", f"{tmp_path}/dead", f"{tmp_path}/ckpt",
-                                      state=spark.read.parquet(f"{tmp_path}/state")):
+                                      state=spark.read.parquet(f"{tmp_path}/state"), shards=3):
             q.awaitTermination()
     expected = Replay(raws).alerts.where(F.col("event_ts") >= F.lit(cut))
     assert _rows(spark.read.schema(live.ALERT_SCHEMA).parquet(f"{tmp_path}/alerts"), ALERT_COLUMNS) == _rows(expected, ALERT_COLUMNS)
 
 
+def test_spans_cover_what_was_read():
+    rng, seen = np.random.default_rng(5), set()
+    first = last = np.array([], dtype="int64")
+    for size in (0, 1, 7, 40, 40, 90):
+        places = rng.integers(0, 80, size)
+        new, first, last = add_to_spans(first, last, places)
+        for place, is_new in zip(places.tolist(), new):
+            assert is_new == (place not in seen)
+            seen.add(place)
+        assert [p for a, b in zip(first, last) for p in range(a, b + 1)] == sorted(seen)
+        assert (first[1:] > last[:-1] + 1).all()
+
+
 def test_broker_rows(spark):
     rows = spark.createDataFrame([("t", b"k", b"v", 1, 2, dt.datetime(2024, 1, 1), None), ("t", None, None, 1, 3, dt.datetime(2024, 1, 1), [("h", b"x")])], BROKER_SCHEMA)
     landed = from_broker(rows)
