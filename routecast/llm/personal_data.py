@@ -1,6 +1,6 @@
 """Personal data in texts, found by labelers that vote and a classifier that learns from their votes.
 
-Patterns propose spans. Three labelers vote on each: the pattern's own checks (digit counts,
+Patterns propose spans of addresses, numbers, accounts, keys and passwords. Three labelers vote on each: the pattern's own checks (digit counts,
 checksums), a gazetteer (mail domains, issuer prefixes, calling codes, reserved addresses) and the
 words around the span. Expectation-maximisation estimates how reliable each labeler is, without any
 labelled span; its posteriors train a naive Bayes classifier on the votes and the span's shape.
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from routecast.llm.staging import ROW, stage, with_row_keys
 
-KINDS = ["email", "ip", "card", "phone"]
+BASE_KINDS = ["email", "ip", "card", "phone"]
+KINDS = [*BASE_KINDS, "account", "identity", "secret", "address"]
 
 # Every pattern starts where a run of its characters starts or the last match ended (\G), and never
 # gives characters back, so that long runs take linear time.
@@ -33,10 +34,30 @@ SPELLED_EMAIL = (
     r"(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[A-Za-z0-9-]++)++"
 )
 LOCAL_PHONE = r"(?<![0-9+(.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])"
+# Forms without a base rule: bank accounts (IBAN), social security numbers, keys and passwords, street addresses.
+ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+IDENTITY = r"(?<![A-Za-z0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![A-Za-z0-9-])"
+KEY = (  # published prefixes of access keys, signed web tokens, private key blocks
+    r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}+|AIza[A-Za-z0-9_-]{35}"
+    r"|sk[-_](?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{20,}+|eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+)"
+    r"|-----BEGIN\x20[A-Z\x20]{0,20}PRIVATE\x20KEY-----[^-]*+-----END\x20[A-Z\x20]{0,20}PRIVATE\x20KEY-----"
+)
+# The value after a word for a password or key; it has a digit, as plain words may follow too.
+PASSWORD = (
+    r"(?i)(?<=(?:password|passwd|api[_-]key|apikey|secret|token)[\x22']{0,1}\x20{0,1}[:=]\x20{0,1}[\x22']{0,1})"
+    r"(?=[^\s\x22'0-9]{0,40}[0-9])[^\s\x22':=][^\s\x22']{5,}+"
+)
+ADDRESS = (
+    r"(?<![A-Za-z0-9.,-])[0-9]{1,5}\x20(?:[A-Z][a-z]{1,20}\x20){1,3}"
+    r"(?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Ln|Drive|Dr|Court|Ct|Terrace|Parkway)(?![A-Za-z])"
+)
 DIGITS = "[0-9]{2}|[0-9][ -][0-9]"
 PATTERNS = [  # kind, pattern, a cheap test that every text with a match passes, strict
     ("email", EMAIL, "@", True), ("ip", IP, DIGITS + "|[0-9][.][0-9]", True), ("card", CARD, DIGITS, True),
     ("phone", PHONE, "[+][0-9]", True), ("email", SPELLED_EMAIL, r"[\[(]at[\])]", False), ("phone", LOCAL_PHONE, DIGITS, False),
+    ("account", ACCOUNT, "[A-Z]{2}[0-9]{2}", False), ("identity", IDENTITY, "[0-9]-[0-9]{2}-[0-9]", False),
+    ("secret", KEY, "AKIA|gh[opsu]_|xox|AIza|sk[-_]|eyJ|PRIVATE KEY", False),
+    ("secret", PASSWORD, "(?i)passw|api_?-?key|secret|token", False), ("address", ADDRESS, "[0-9] [A-Z][a-z]", False),
 ]
 
 # Gazetteers.
@@ -49,17 +70,31 @@ CALLING_CODES = (
 ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[0-9]|6[0-9]|50|5[6-8])"
 RESERVED_ADDRESSES = r"^(?:0|10|127|169\.254|192\.168|172\.(?:1[6-9]|2[0-9]|3[01])|22[4-9]|2[3-5][0-9])\."
 CONTEXT = {  # words that speak for a kind, and words that speak for plain numbers
-    "email": "mail contact write reach kontakt correo courriel",
+    "email": "mail email contact write reach kontakt correo courriel",
     "ip": "address host server login client adresse",
-    "card": "card visa master pay credit karte carte tarjeta",
-    "phone": "phone call tel mobile fax ring anruf appel llame",
+    "card": "card visa master mastercard pay credit karte kreditkarte carte tarjeta",
+    "phone": "phone telephone telefon call tel mobile fax ring anruf appel llame",
+    "account": "account iban bank transfer konto compte cuenta",
+    "identity": "ssn social security identity taxpayer",
+    "secret": "password passwd key secret token credential",
+    "address": "address live lives home deliver ship resident",
 }
 PLAIN_CONTEXT = "version isbn order invoice serial release section"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
 def _any_word(words: str) -> str:
-    return "(?i)(?:" + "|".join(words.split()) + ")"
+    return r"(?i)\b(?:" + "|".join(words.split()) + r")s?\b"
+
+
+def _account_checks(account: Column) -> Column:
+    """Whether the check digits of an IBAN are right: letters count 10 to 35, the first four characters come last."""
+    plain = F.regexp_replace(account, "\\x20", "")
+    turned = F.concat(F.substr(plain, F.lit(5)), F.substr(plain, F.lit(1), F.lit(4)))
+    value = lambda c: F.conv(c, 36, 10).cast("int")
+    rest = F.aggregate(F.split(turned, "(?!^)(?!$)"), F.lit(0), lambda acc, c: (
+        acc * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97)
+    return rest == 1
 
 
 def _luhn(digits: Column) -> Column:
@@ -95,10 +130,10 @@ def propose_spans(keyed: DataFrame, text_col: str = "text") -> DataFrame:
     """
     docs = keyed.select(ROW, F.col(text_col).alias("text")).filter("text is not null")
     rows = None
-    for pattern in PATTERNS:
-        found = _matches(docs, *pattern)
+    for number, pattern in enumerate(PATTERNS):
+        found = _matches(docs, *pattern).withColumn("pattern_no", F.lit(number))
         rows = found if rows is None else rows.unionByName(found)
-    order = Window.partitionBy(ROW, "kind", "strict").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy(ROW, "pattern_no").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     digits = F.regexp_replace("match", "[^0-9]", "")
     n_digits, kind = F.length(digits), F.col("kind")
     valid = (
@@ -115,7 +150,8 @@ def propose_spans(keyed: DataFrame, text_col: str = "text") -> DataFrame:
     return rows.withColumn("end", F.sum(F.col("gap") + F.length("match")).over(order)).select(
         ROW, "kind", (F.col("end") - F.length("match")).alias("start"), "end",
         (F.col("strict") & valid).alias("base"),
-        F.when(F.col("strict"), vote(valid)).otherwise(-1).alias("by_pattern"),
+        F.when(F.col("strict"), vote(valid)).when(kind == "account", vote(_account_checks(F.col("match"))))
+        .when(kind.isin("identity", "secret", "address"), 1).otherwise(-1).alias("by_pattern"),
         F.when(kind == "email", vote(F.lower(F.regexp_extract("match", r"([A-Za-z0-9]+)$", 1)).isin(MAIL_ENDINGS)))
         .when(kind == "ip", vote(~F.col("match").rlike(RESERVED_ADDRESSES)))
         .when(kind == "card", vote(digits.rlike(ISSUERS)))
@@ -186,7 +222,7 @@ def _spans(keyed: DataFrame, text_col: str, threshold: float = 0.5) -> DataFrame
     """The columns of ``find_personal_data`` for texts with row keys, with the key for the id."""
     spans = stage(propose_spans(keyed, text_col), "spans")
     features = ["kind", *VOTES, *SHAPE]
-    # At most 4 kinds x 27 votes x 28 shapes, whatever the corpus.
+    # At most 8 kinds x 27 votes x 28 shapes, whatever the corpus.
     counts = {tuple(r[f] for f in features): r["count"] for r in spans.groupBy(features).count().collect()}
     scores = keyed.sparkSession.createDataFrame(
         [(*k, float(s)) for k, s in train_classifier(counts).items()],

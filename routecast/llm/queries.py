@@ -80,7 +80,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     count = lambda kind: F.coalesce(F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))), F.lit(0)).cast("long")
     return found.select(
         "doc_id",
-        *[F.when(F.col("spans").isNull(), F.lit(0)).otherwise(count(k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
+        *[F.when(F.col("spans").isNull(), F.lit(0)).otherwise(count(k)).cast("long").alias(f"n_{k}") for k in personal_data.BASE_KINDS],
         F.sha2(joined(base), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
