@@ -1,7 +1,7 @@
 """Personal data in texts, found by labelers that vote and a classifier that learns from their votes.
 
-Patterns propose spans of addresses, numbers, accounts, keys and passwords. Three labelers vote on each: the pattern's own checks (digit counts,
-checksums), a gazetteer (mail domains, issuer prefixes, calling codes, reserved addresses) and the
+Patterns propose spans of addresses, numbers, accounts, keys and passwords. Three labelers vote on
+each: the pattern's own checks (digit counts, checksums), a gazetteer (mail domains, issuer prefixes, calling codes, reserved addresses) and the
 words around the span. Expectation-maximisation estimates how reliable each labeler is, without any
 labelled span; its posteriors train a naive Bayes classifier on the votes and the span's shape.
 Spans that pass their pattern's checks are always kept; the classifier decides on the others.
