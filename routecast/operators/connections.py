@@ -2,8 +2,8 @@
 
 Travels of different routes are compared at one instant, so their versions are placed in the one order
 that holds for all records: (event_ts, feed, partition, offset). A version is found by the stretch of
-minutes it was current in: few nodes of 1, 64 and 4096 minutes cover any stretch, and a request looks
-up the three nodes that hold its own minute.
+time it was current in: few nodes of a quarter of an hour, an hour, four hours and so on cover any
+stretch, and a request looks up the one node of each size that holds its own time.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routecast.operators.timeline import NODE_FANOUT, NODE_LEVELS, covering_nodes
+from routecast.operators.timeline import covering_nodes
 from routecast.session import materialize
 from routecast.sources.feeds import FEED_RANK, FEEDS, REQUEST_FEED
 
@@ -23,6 +23,11 @@ CONNECTION_COLUMNS = [
 
 REQUEST = ["partition", "offset"]
 
+# Small steps between the sizes keep the nodes of a version few: about ten for one that is current all day.
+UNIT_SECONDS = 900
+NODE_FANOUT = 4
+NODE_LEVELS = 6
+
 
 def _place(prefix: str, feed: Column) -> Column:
     """Where a record stands among all records of all routes."""
@@ -31,8 +36,8 @@ def _place(prefix: str, feed: Column) -> Column:
                     F.col(f"{prefix}partition").alias("partition"), F.col(f"{prefix}offset").alias("offset"))
 
 
-def _minute(ts: str | Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(60_000_000)).cast("bigint")
+def _unit(ts: str | Column) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(UNIT_SECONDS * 1_000_000)).cast("bigint")
 
 
 def legs(versions: DataFrame, until: Column) -> DataFrame:
@@ -41,18 +46,18 @@ def legs(versions: DataFrame, until: Column) -> DataFrame:
     ``until`` is the time of the last request; versions that never ended are current up to it.
     """
     ended = F.when(F.col("ended_by").isNotNull(), _place("end_", F.col("end_feed")))
-    first, last = _minute("event_ts"), _minute(F.least(F.coalesce("end_event_ts", until), until))
+    first, last = _unit("event_ts"), _unit(F.least(F.coalesce("end_event_ts", until), until))
     return (
         versions.where(F.col("departure_time").isNotNull() & (F.col("event_ts") <= until))
-        .select(F.explode(covering_nodes(first, last)).alias("node"), F.col("departure_location").alias("from"),
+        .select(F.explode(covering_nodes(first, last, NODE_FANOUT, NODE_LEVELS)).alias("node"), F.col("departure_location").alias("from"),
                 F.col("arrival_location").alias("to"), "travel_id", "departure_time", "arrival_time",
                 _place("", F.col("feed")).alias("began"), ended.alias("ended"))
     )
 
 
 def _with_nodes(requests: DataFrame) -> DataFrame:
-    minute = _minute("event_ts")
-    holders = [F.struct(F.lit(level).alias("level"), F.floor(minute / F.lit(NODE_FANOUT**level)).cast("bigint").alias("node"))
+    unit = _unit("event_ts")
+    holders = [F.struct(F.lit(level).alias("level"), F.floor(unit / F.lit(NODE_FANOUT**level)).cast("bigint").alias("node"))
                for level in range(NODE_LEVELS)]
     return requests.withColumn("node", F.explode(F.array(*holders)))
 
