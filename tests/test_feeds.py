@@ -146,3 +146,9 @@ def test_encode_round_trip(spark, data_dir, feed):
         for k, v in members:
             if k in times and v is not None:
                 assert re.fullmatch(r"-?[0-9]+\.[0-9]{9}", v)
+
+
+def test_choosing_valid_rows_does_not_decode_again(spark):
+    rows = fd.valid_rows(fd.classify(_raw(spark, [GOOD]), fd.TRAIN_FEED), fd.TRAIN_FEED)
+    assert "Filter" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.count() == 1
