@@ -49,6 +49,16 @@ def test_alerts_of_a_busy_route_leave_in_parts(monkeypatch):
     assert not job.timetable and not job.active and not job.waiting
 
 
+def test_one_event_for_many_requests_leaves_in_parts(monkeypatch):
+    monkeypatch.setattr(live, "ALERTS_AT_ONCE", 3)
+    job = live.RouteAlertProcessor()
+    job.timetable, job.active, job.waiting = MapState(), MapState(), MapState()
+    events = [_event(n, "request", f"r{n}") for n in range(8)] + [_event(8, "update", "u", "t")]
+    parts = list(job.handleInputRows(("A", "B", 0), iter([pd.DataFrame(events)]), None))
+    assert [len(p) for p in parts] == [3, 3, 2]
+    assert sorted(pd.concat(parts)["id"]) == [f"r{n}" for n in range(8)]
+
+
 def test_a_version_that_is_current_all_day_takes_few_rows(spark):
     row = (START, START + dt.timedelta(hours=23, minutes=7), "A", "B", "t", START, START, "train_feed", 0, 1, "update", "train_feed", 0, 2)
     versions = spark.createDataFrame([row], (
