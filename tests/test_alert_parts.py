@@ -82,3 +82,24 @@ def test_merging_reads_a_slice_once(spark, tmp_path):
     merge_slice(spark, f"{tmp_path}/state", {fd.TRAIN_FEED: updates}, with_requests=False)
     assert spark.read.parquet(f"{tmp_path}/state").where("kind = 'travel'").count() == 1
     assert read.value == 1
+
+
+def test_records_and_state_reach_the_live_job_as_one_text_each(spark):
+    events = pd.DataFrame([_event(1, "update", "u", "t"), _event(0, "request", "é\"1")]).assign(
+        departure_location="A", arrival_location="B", shard=0, departure_time=pd.Timestamp("2026-03-04 07:00:00.000001"))
+    entries = live._as_entries(spark.createDataFrame(events)).toPandas()
+    assert list(entries.columns) == ["departure_location", "arrival_location", "shard", "entry"]
+    plain = events.drop(columns=["departure_location", "arrival_location", "shard"])
+    assert live._in_order(entries) == live._in_order(plain)
+
+    state = spark.createDataFrame([
+        ("travel", "A", "B", 0, None, "t", START, None, None), ("waiting", "A", "B", 0, "w", None, None, START, 2),
+        ("active", "A", "B", 0, "a", "t", START, None, None)],
+        "kind string, departure_location string, arrival_location string, shard int, id string, travel_id string, "
+        "arrival_time timestamp, waiting_since timestamp, records bigint")
+    job = live.RouteAlertProcessor()
+    job.timetable, job.active, job.waiting = MapState(), MapState(), MapState()
+    job.handleInitialState(("A", "B", 0), live._as_entries(state).toPandas(), None)
+    assert job.timetable == {("t",): (None, None, None, START, None, None, None, None)}
+    assert job.waiting == {("w",): (START, 2)}
+    assert job.active == {("a",): ("a", "t", None, None, None, "A", "B", None, START, None, None, None, None, None)}
