@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.plans.maintenance import merge_slice
+from routecast.session import materialize
 from routecast.sources import feeds as fd
 from routecast.streaming.copies import first_copies
 from routecast.streaming.endpoints import running_query
@@ -54,7 +55,9 @@ def start_state_table_job(spark: SparkSession, folders: dict[str, str], table: s
     stream = _valid_stream(read_feed_streams(spark, folders, max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_slice(batch.sparkSession, table, _split(batch, feeds), with_requests=with_requests,
+        # Each feed is taken from the batch by itself, which would drop its copies anew for every feed.
+        records = materialize(batch)
+        merge_slice(batch.sparkSession, table, _split(records, feeds), with_requests=with_requests,
                     batch=(running_query(batch), batch_id))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -13,7 +13,7 @@ from routecast.plans import maintenance as m
 from routecast.plans.jobs import alert_records
 from routecast.plans.replay import Replay
 from routecast.sources import feeds as fd
-from routecast.streaming import alert_feed, live
+from routecast.streaming import alert_feed, live, tables
 from routecast.streaming.copies import LANES, add_to_spans
 from routecast.streaming.endpoints import BROKER_SCHEMA, files, from_broker, to_broker
 from routecast.streaming.tables import start_state_table_job
@@ -178,3 +178,16 @@ def test_a_new_checkpoint_adds_to_the_stored_table(spark, tmp_path):
         start_state_table_job(spark, {fd.REQUEST_FEED: folder}, f"{tmp_path}/state", f"{tmp_path}/{checkpoint}", with_requests=True).awaitTermination()
     assert sorted(r.id for r in m.read_waiting(spark, f"{tmp_path}/state").collect()) == ["r0", "r1", "r2"]
     assert m.read_active(spark, f"{tmp_path}/state").count() == 0
+
+
+def test_a_micro_batch_is_taken_from_its_stream_once(spark, data_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(tables, "merge_slice", lambda spark, table, typed, **_: plans.extend(
+        rows._jdf.queryExecution().analyzed().toString() for rows in typed.values()))
+    folders = {f: fd.feed_path(os.path.join(data_dir, "sf0.001"), f) for f in (fd.TRAIN_FEED, fd.DEPARTURE_FEED)}
+    for feed, source in folders.items():
+        spark.read.parquet(source).write.parquet(f"{tmp_path}/{feed}")
+    start_state_table_job(spark, {f: f"{tmp_path}/{f}" for f in folders}, f"{tmp_path}/state", f"{tmp_path}/checkpoint",
+                          with_requests=False).awaitTermination()
+    # The stateful steps of the stream show as an RDD; stored records are read from files.
+    assert len(plans) == 2 and not any("LogicalRDD" in plan for plan in plans)
