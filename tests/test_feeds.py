@@ -152,3 +152,18 @@ def test_choosing_valid_rows_does_not_decode_again(spark):
     rows = fd.valid_rows(fd.classify(_raw(spark, [GOOD]), fd.TRAIN_FEED), fd.TRAIN_FEED)
     assert "Filter" not in rows._jdf.queryExecution().optimizedPlan().toString()
     assert rows.count() == 1
+
+
+def test_plain_payloads_decode_without_parsing(spark):
+    plain = ('{"updateId":"u","travelId":"A#B#1_TRAIN","departureLocation":" a","arrivalLocation":"",'
+             '"departureTime":1772611200.123456789,"arrivalTime":0.000000999}')
+    # Made-up variants that only parsing tells apart: blanks, an escape, another order, and a line behind the object.
+    others = [plain.replace(":", ": "), plain.replace('"u"', '"\\u0075"'),
+              '{"travelId":"A#B#1_TRAIN","updateId":"u",' + plain.split(",", 2)[2], plain + "\n"]
+    pattern = fd.plain_pattern(fd.SPECS[fd.TRAIN_FEED])
+    rows = fd.classify(_raw(spark, [plain, *others]), fd.TRAIN_FEED).withColumn(
+        "plain", F.col("value").cast("string").rlike(pattern)).orderBy("offset").collect()
+    assert [r["plain"] for r in rows] == [True, False, False, False, False]
+    values = [[r[c] for c in ("error", *fd.SPECS[fd.TRAIN_FEED].columns)] for r in rows]
+    assert values == [values[0]] * 5
+    assert values[0][:5] == [None, "u", "A#B#1_TRAIN", " a", ""]
